@@ -21,9 +21,12 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def check_declared_schema(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> None:
-    """Compare the file footer's schema with the declared one (reads metadata only)."""
-    if fmt != "parquet":
+    """Compare the file footer's schema with the declared one (reads metadata only, once per path)."""
+    if fmt != "parquet" or (path, name) in _CHECKED:
         return
     found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     for field in INPUT_SCHEMAS[name].fields:
@@ -33,6 +36,7 @@ def check_declared_schema(spark: SparkSession, path: str, name: str, fmt: str =
             raise SchemaMismatch(
                 f"{name}: column {field.name} is {found[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}")
+    _CHECKED.add((path, name))
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet",
