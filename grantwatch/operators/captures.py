@@ -59,15 +59,19 @@ def capture_pairs(captures: DataFrame, which: str = "consecutive") -> DataFrame:
     return pairs.withColumn("run_id", F.col("last_snap_id"))
 
 
-def capture_arrays(captures: DataFrame, time_col: str = "captured_at") -> DataFrame:
-    """Per instance, its captures as a time-sorted array of (t, snap_id).
+def capture_intervals(captures: DataFrame, time_col: str = "captured_at") -> DataFrame:
+    """Each capture's interval (previous capture, this capture], exploded into day buckets.
 
-    One row per instance, bounded by that instance's number of captures; used to
-    place events in capture intervals without a range join.
+    One row per (instance, day, capture) the interval touches, so the table is
+    bounded by instances x days covered, independent of the event volume. The
+    first capture's interval is open below; it is represented by its last day.
     """
-    return captures.groupBy("instance").agg(
-        F.array_sort(F.collect_list(F.struct(F.col(time_col).alias("t"),
-                                             F.col("snap_id").alias("snap_id")))).alias("_caps"))
+    order = Window.partitionBy("instance").orderBy(time_col)
+    bounds = captures.select("instance", "snap_id", F.col(time_col).alias("_hi"),
+                             F.lag(time_col).over(order).alias("_lo"))
+    days = F.sequence(F.to_date(F.coalesce("_lo", "_hi")), F.to_date("_hi"))
+    return bounds.select(F.col("instance").alias("_iv_instance"), "snap_id", "_lo", "_hi",
+                         F.explode(days).alias("_iv_day"))
 
 
 def place_in_captures(df: DataFrame, captures: DataFrame, instance_col: str, time_col: str,
@@ -75,12 +79,19 @@ def place_in_captures(df: DataFrame, captures: DataFrame, instance_col: str, tim
     """Add ``snap_id``: the first capture of the row's instance at or after its time.
 
     Rows later than the newest capture, or of instances without captures, get a
-    NULL snap_id. An equi-join on the instance plus an array search replaces a
-    range join, so no row is paired with more than one capture row.
+    NULL snap_id. This is a bucketed range join: rows and capture intervals
+    meet on (instance, day) and a row matches at most one interval, so no row
+    is paired with all captures of its instance. Rows before the first capture
+    are bucketed on the first capture's day.
     """
-    arrays = capture_arrays(captures, time_of_capture).withColumnRenamed("instance", "_cap_instance")
-    joined = df.join(arrays, F.col(instance_col) == F.col("_cap_instance"), "left")
-    before = F.size(F.filter(F.col("_caps"), lambda x: x["t"] < F.col(time_col)))
-    pos = F.when(F.col("_caps").isNotNull() & (before < F.size(F.col("_caps"))), before + 1)
-    return (joined.withColumn("snap_id", F.element_at(F.col("_caps"), pos)["snap_id"])
-            .drop("_caps", "_cap_instance"))
+    intervals = capture_intervals(captures, time_of_capture)
+    first = captures.groupBy(F.col("instance").alias("_f_instance")).agg(
+        F.min(time_of_capture).alias("_first"))
+    t = F.col(time_col)
+    keyed = (df.join(first, F.col(instance_col) == F.col("_f_instance"), "left")
+             .withColumn("_day", F.when(t <= F.col("_first"), F.to_date("_first"))
+                         .otherwise(F.to_date(t))))
+    cond = [F.col(instance_col) == F.col("_iv_instance"), F.col("_day") == F.col("_iv_day"),
+            F.col("_lo").isNull() | (F.col("_lo") < t), t <= F.col("_hi")]
+    return (keyed.join(intervals, cond, "left")
+            .drop("_f_instance", "_first", "_day", "_iv_instance", "_iv_day", "_lo", "_hi"))
