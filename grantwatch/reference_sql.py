@@ -221,6 +221,7 @@ QUERIES: dict[str, str] = {
     "suppress_exceptions": SUPPRESS_EXCEPTIONS,
     "ingest_audit_stream": KEPT,
     "ingest_audit_stream_restart": KEPT,
+    "ingest_audit_batch": KEPT,
     "history_between": f"SELECT * FROM ({KEPT}) k WHERE event_time >= TIMESTAMP '2026-10-01 00:00:00'"
                        " AND event_time < TIMESTAMP '2026-10-08 00:00:00'",
     "statement_preview": f"SELECT instance, event_time, statement, coalesce(substring(statement, 1, 79),"
