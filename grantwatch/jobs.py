@@ -28,6 +28,7 @@ from grantwatch.plans.series import EVENT_ORDER, EVENT_TIEBREAK, RunSeries
 from grantwatch.schemas import (AUDIT_HISTORY_COLUMNS, DATABASE_DIFF_KEYS, DATABASE_GRANT_COLUMNS,
                                 DATABASE_TEXT_COLUMNS, SERVER_DIFF_KEYS, SERVER_GRANT_COLUMNS,
                                 SERVER_TEXT_COLUMNS)
+from grantwatch.functions.time import LOCAL_OFFSET_HOURS
 from grantwatch.session import scratch_path
 from grantwatch.sources import audit_log
 from grantwatch.sources import tables as tables_mod
@@ -257,19 +258,36 @@ HISTORY_WINDOW = ("2026-10-01 00:00:00", "2026-10-08 00:00:00")
 
 
 def history_between(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept audit history (local time) of the first week of October 2026."""
+    """Kept audit history (local time) of the first week of October 2026.
+
+    The local-time range is turned into the source-time range first, so it
+    reaches the Parquet scan of the audit log instead of filtering after decoding.
+    """
     lo, hi = HISTORY_WINDOW
-    history = kept_audit_events(Tables(spark, tables_dir)).select(*AUDIT_HISTORY_COLUMNS)
-    return store_ops.history_between(history, "event_time", lo, hi)
+    t = Tables(spark, tables_dir)
+    raw = store_ops.history_between(t.audit_events, "event_time", lo, hi,
+                                    shift_hours=-LOCAL_OFFSET_HOURS)
+    history = au.kept_events(raw, t.audit_actions, t.audit_classes, t.audit_exceptions)
+    return store_ops.history_between(history.select(*AUDIT_HISTORY_COLUMNS), "event_time", lo, hi)
 
 
 SNAPSHOT_WINDOW = ("2026-10-01 00:00:00", "2026-10-15 00:00:00")
 
 
 def snapshot_between(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Server snapshots captured in the first half of October 2026."""
+    """Server snapshots captured in the first half of October 2026.
+
+    Captures are numbered over the whole series, but only the extracts of the
+    captures in range are read (the range reaches each Parquet scan).
+    """
     lo, hi = SNAPSHOT_WINDOW
-    return store_ops.history_between(server_snapshots(Tables(spark, tables_dir)), "snap_ts", lo, hi)
+    t = Tables(spark, tables_dir)
+
+    def in_range(df: DataFrame) -> DataFrame:
+        return store_ops.history_between(df, "captured_at", lo, hi)
+
+    return gr.server_snapshot(in_range(t.server_principals), in_range(t.server_role_members),
+                              in_range(t.server_permissions), t.logins, server_captures(t))
 
 
 def statement_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

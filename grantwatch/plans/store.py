@@ -83,6 +83,11 @@ class HistoryStore:
         return out
 
 
-def history_between(df: DataFrame, time_col: str, lo, hi) -> DataFrame:
-    """Rows with lo <= time < hi; on a stored table the range reaches the Parquet scan."""
-    return df.filter((F.col(time_col) >= ts_literal(lo)) & (F.col(time_col) < ts_literal(hi)))
+def history_between(df: DataFrame, time_col: str, lo, hi, shift_hours: int = 0) -> DataFrame:
+    """Rows with lo <= time < hi (bounds moved by ``shift_hours``); a literal range on a
+    stored column reaches the Parquet scan as pushed filters."""
+    lo_c, hi_c = ts_literal(lo), ts_literal(hi)
+    if shift_hours:
+        lo_c = F.timestamp_add("HOUR", F.lit(shift_hours), lo_c)
+        hi_c = F.timestamp_add("HOUR", F.lit(shift_hours), hi_c)
+    return df.filter((F.col(time_col) >= lo_c) & (F.col(time_col) < hi_c))
