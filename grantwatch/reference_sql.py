@@ -281,3 +281,148 @@ SELECT 'database', p.instance, p.captured_at, p.database_name, p.principal_id, p
        lg.login_name
 FROM database_principals p LEFT JOIN lg ON lg.instance = p.instance AND lg.sid = p.sid""",
 }
+
+
+# --------------------------------------------------------------- run series
+
+KEPT_RAW = f"""
+SELECT d.instance, d.event_time AS raw_time, d.event_time + INTERVAL 2 HOUR AS event_time,
+       d.action_name, d.succeeded, d.is_column_permission, d.session_id, d.class_type_desc,
+       {', '.join('d.' + c.strip() for c in HISTORY_NAMES.split(','))}, d.statement,
+       d.additional_information, d.file_name, d.audit_file_offset
+FROM ({NOISE_FREE}) d
+WHERE {NOT_ALLOW_LISTED}"""
+
+RUNS = """
+runs AS (
+  SELECT instance, CAST(row_number() OVER w AS INTEGER) AS run_id, captured_at AS as_of,
+         lag(captured_at) OVER w AS prev_as_of
+  FROM (SELECT DISTINCT instance, captured_at FROM server_principals)
+  WINDOW w AS (PARTITION BY instance ORDER BY captured_at))"""
+
+INGESTED = f"""
+ingested AS (
+  SELECT k.*, r.run_id FROM ({KEPT_RAW}) k
+  JOIN runs r ON r.instance = k.instance AND k.raw_time <= r.as_of
+             AND (r.prev_as_of IS NULL OR k.raw_time > r.prev_as_of)
+  WHERE k.raw_time > TIMESTAMP '1990-01-01 23:59:59')"""
+
+RUN_COUNTS = f"""
+WITH {RUNS}, {INGESTED},
+s AS (SELECT instance, run_id, count(*) AS n FROM ({_server_changes(CONSECUTIVE_PAIRS)}) GROUP BY ALL),
+d AS (SELECT instance, run_id, count(*) AS n FROM ({_database_changes(CONSECUTIVE_PAIRS)}) GROUP BY ALL),
+e AS (SELECT instance, run_id, count(*) AS n FROM ingested GROUP BY ALL)
+SELECT r.instance, r.run_id, r.run_id AS snap_id, r.as_of, r.run_id >= 2 AS comparable,
+       coalesce(s.n, 0) AS server_changes, coalesce(d.n, 0) AS database_changes,
+       coalesce(e.n, 0) AS audit_events
+FROM runs r LEFT JOIN s USING (instance, run_id) LEFT JOIN d USING (instance, run_id)
+LEFT JOIN e USING (instance, run_id)"""
+
+CURRENT = """(SELECT instance, max(run_id) AS run_id FROM runs GROUP BY instance)"""
+
+SERVER_IDS = f"""
+SELECT *, row_number() OVER (PARTITION BY instance ORDER BY run_id, permission_change, login_name
+       NULLS FIRST, permission_name NULLS FIRST, login_type NULLS FIRST, is_disabled NULLS FIRST,
+       permission_type NULLS FIRST, create_date NULLS FIRST, modify_date NULLS FIRST, snap_id) AS id
+FROM ({_server_changes(CONSECUTIVE_PAIRS)})"""
+
+DATABASE_IDS = f"""
+SELECT *, row_number() OVER (PARTITION BY instance ORDER BY run_id, permission_change,
+       principal_name, database_name, permission_name, login_name, permission_type, snap_id) AS id
+FROM ({_database_changes(CONSECUTIVE_PAIRS)})"""
+
+TOP_EVENTS = f"""
+WITH {RUNS}, {INGESTED}
+SELECT * FROM (
+  SELECT i.*, CAST(row_number() OVER (PARTITION BY i.instance ORDER BY i.event_time DESC,
+         i.file_name DESC, i.audit_file_offset DESC, i.action_name DESC) AS INTEGER) AS rank
+  FROM ingested i JOIN {CURRENT} c ON c.instance = i.instance AND c.run_id = i.run_id)
+WHERE rank <= 10"""
+
+TS = "strftime({}, '%Y-%m-%d %H:%M:%S')"
+
+
+def _ts(col: str) -> str:
+    return f"coalesce({TS.format(col)}, 'n/a')"
+
+
+def _flag(col: str) -> str:
+    return f"CASE WHEN {col} THEN '1' ELSE '0' END"
+
+
+def _cell(col: str) -> str:
+    return f"coalesce(CAST({col} AS VARCHAR), 'n/a')"
+
+
+SERVER_CELLS = (f"instance, id, permission_change AS change, {_ts('discovered_ts')} AS discovered, "
+                f"{_cell('login_name')} AS login, {_cell('login_type')} AS login_type, "
+                f"{_flag('is_disabled')} AS disabled, {_cell('permission_name')} AS permission, "
+                f"{_cell('permission_type')} AS permission_type, {_ts('create_date')} AS created, "
+                f"{_ts('modify_date')} AS modified")
+
+LATEST_SERVER = f"""
+WITH {RUNS}, x AS ({SERVER_IDS})
+SELECT CAST(row_number() OVER (PARTITION BY x.instance ORDER BY x.id DESC) AS INTEGER) AS rank, x.*
+FROM x JOIN {CURRENT} c ON c.instance = x.instance AND c.run_id = x.run_id"""
+
+LATEST_DATABASE = f"""
+WITH {RUNS}, x AS ({DATABASE_IDS})
+SELECT CAST(row_number() OVER (PARTITION BY x.instance ORDER BY x.id DESC) AS INTEGER) AS rank, x.*
+FROM x JOIN {CURRENT} c ON c.instance = x.instance AND c.run_id = x.run_id"""
+
+QUERIES.update({
+    "audit_run": RUN_COUNTS,
+    "run_counts": f"""
+SELECT instance, run_id, server_changes, database_changes, audit_events,
+       server_changes > 0 AS has_server_section, database_changes > 0 AS has_database_section,
+       audit_events > 0 AS has_audit_sections
+FROM ({RUN_COUNTS}) a
+WHERE run_id = (SELECT max(run_id) FROM ({RUN_COUNTS}) b WHERE b.instance = a.instance)""",
+    "audit_summary": f"""
+WITH {RUNS}, {INGESTED},
+g AS (SELECT i.instance, min(session_server_principal_name) AS session_server_principal_name,
+             succeeded, count(*) AS events
+      FROM ingested i JOIN {CURRENT} c ON c.instance = i.instance AND c.run_id = i.run_id
+      GROUP BY i.instance, {_f('session_server_principal_name')}, succeeded)
+SELECT *, CAST(row_number() OVER (PARTITION BY instance ORDER BY events DESC,
+       session_server_principal_name NULLS FIRST, succeeded NULLS FIRST) AS INTEGER) AS rank FROM g""",
+    "latest_audit_entries": TOP_EVENTS,
+    "assign_row_ids": SERVER_IDS,
+    "latest_changes": LATEST_SERVER,
+    "format_for_report": f"SELECT {SERVER_CELLS} FROM ({SERVER_IDS})",
+    "server_change_rows": f"SELECT instance, rank, CAST(id AS VARCHAR) AS id, * EXCLUDE "
+                          f"(instance, rank, id) FROM (SELECT rank, {SERVER_CELLS} "
+                          f"FROM ({LATEST_SERVER}))",
+    "database_change_rows": f"""
+SELECT instance, rank, CAST(id AS VARCHAR) AS id, permission_change AS change,
+       {_ts('discovered_ts')} AS discovered, {_cell('principal_name')} AS principal,
+       {_cell('login_name')} AS login, {_cell('database_name')} AS database,
+       {_cell('permission_name')} AS permission, {_cell('permission_type')} AS permission_type
+FROM ({LATEST_DATABASE})""",
+    "audit_entry_rows": f"""
+WITH {RUNS}, {INGESTED},
+t AS (SELECT i.*, count(*) OVER (PARTITION BY i.instance) AS total FROM ingested i
+      JOIN {CURRENT} c ON c.instance = i.instance AND c.run_id = i.run_id),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY instance ORDER BY event_time DESC,
+             file_name DESC, audit_file_offset DESC, action_name DESC) AS INTEGER) AS rank FROM t)
+SELECT instance, rank, {_ts('event_time')} AS time, {_cell('action_name')} AS action,
+       {_flag('succeeded')} AS succeeded, {_flag('is_column_permission')} AS column_permission,
+       {_cell('class_type_desc')} AS class, {_cell('session_server_principal_name')} AS session_principal,
+       {_cell('target_server_principal_name')} AS target_principal,
+       {_cell('database_name')} AS database, {_cell('schema_name')} AS schema,
+       {_cell('object_name')} AS object,
+       coalesce(substring(statement, 1, 79), 'n/a') || ' /cut' AS preview, total
+FROM r WHERE rank <= 10""",
+    "stamp_snapshot": f"""
+WITH {RUNS}
+SELECT r.instance, r.run_id AS snap_id, r.as_of AS snap_ts,
+       (SELECT count(*) FROM audit_events e WHERE e.server_instance_name = r.instance
+          AND e.event_time <= r.as_of AND (r.prev_as_of IS NULL OR e.event_time > r.prev_as_of))
+       AS event_rows
+FROM runs r""",
+    "audit_history_backfill": f"""
+SELECT CAST(row_number() OVER (PARTITION BY instance ORDER BY event_time, file_name,
+       audit_file_offset, action_name) AS BIGINT) AS id, 1 AS snap_id,
+       * EXCLUDE (raw_time, file_name, audit_file_offset)
+FROM ({KEPT_RAW})""",
+})
