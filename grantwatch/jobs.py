@@ -560,7 +560,8 @@ def database_snapshot_capture(spark: SparkSession, tables_dir: str) -> DataFrame
 def audit_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First run over the whole archive: every kept event, numbered per instance, stored."""
     kept = kept_audit_events(Tables(spark, tables_dir)).withColumn("snap_id", F.lit(1))
-    rows = ids_mod.assign_row_ids(kept, ["instance"], [*EVENT_ORDER, *EVENT_TIEBREAK])
+    rows = ids_mod.assign_row_ids(kept, ["instance"], [*EVENT_ORDER, *EVENT_TIEBREAK],
+                                  buckets=[F.to_date("event_time")])
     path = scratch_path(spark, "audit-history")
     store_ops.append_history(rows.select("id", "snap_id", *AUDIT_HISTORY_COLUMNS), path,
                              partition_col="snap_id")

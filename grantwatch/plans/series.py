@@ -46,6 +46,14 @@ SERVER_GRANT_ORDER = ("login_name", "permission_name", "login_type", "is_disable
 DATABASE_GRANT_ORDER = ("principal_name", "database_name", "permission_name", "login_name",
                         "permission_type")
 EVENT_ORDER = ("event_time", "file_name", "audit_file_offset", "action_name")
+# Id buckets: runs split by change kind, and events by run and day of their (local) time.
+CHANGE_BUCKETS = ("run_id", "permission_change")
+
+
+def event_buckets():
+    return [F.col("run_id"), F.to_date("event_time")]
+
+
 EVENT_TIEBREAK = ("succeeded", "is_column_permission", "session_id", "class_type_desc",
                   "session_server_principal_name", "server_principal_name",
                   "target_server_principal_name", "database_principal_name", "database_name",
@@ -118,12 +126,13 @@ class RunSeries:
 
     @cached_property
     def server_changes_with_ids(self) -> DataFrame:
-        return assign_row_ids(self.server_changes, ["instance"], ["run_id", *SERVER_CHANGE_ORDER])
+        return assign_row_ids(self.server_changes, ["instance"], ["run_id", *SERVER_CHANGE_ORDER],
+                              buckets=CHANGE_BUCKETS)
 
     @cached_property
     def database_changes_with_ids(self) -> DataFrame:
         return assign_row_ids(self.database_changes, ["instance"],
-                              ["run_id", *DATABASE_CHANGE_ORDER])
+                              ["run_id", *DATABASE_CHANGE_ORDER], buckets=CHANGE_BUCKETS)
 
     # ------------------------------------------------------------ audit log
 
@@ -153,7 +162,7 @@ class RunSeries:
     def events_with_ids(self) -> DataFrame:
         """Ingested events numbered per instance across runs in run order."""
         return assign_row_ids(self.ingested_events, ["instance"],
-                              ["run_id", *EVENT_ORDER, *EVENT_TIEBREAK])
+                              ["run_id", *EVENT_ORDER, *EVENT_TIEBREAK], buckets=event_buckets())
 
     # --------------------------------------------------------------- counts
 
