@@ -426,3 +426,195 @@ SELECT CAST(row_number() OVER (PARTITION BY instance ORDER BY event_time, file_n
        * EXCLUDE (raw_time, file_name, audit_file_offset)
 FROM ({KEPT_RAW})""",
 })
+
+
+# ------------------------------------------------------------ grants, policy, findings
+
+POLICY_VALUES = """
+policy(tier, scope, action_group) AS (
+  SELECT t.tier, s.scope, g.action_group
+  FROM (VALUES ('legacy'), ('current')) t(tier), (VALUES ('server'), ('database')) s(scope),
+       (VALUES ('APPLICATION_ROLE_CHANGE_PASSWORD_GROUP'), ('AUDIT_CHANGE_GROUP'),
+               ('DATABASE_OBJECT_OWNERSHIP_CHANGE_GROUP'), ('DATABASE_OBJECT_PERMISSION_CHANGE_GROUP'),
+               ('DATABASE_OWNERSHIP_CHANGE_GROUP'), ('DATABASE_PERMISSION_CHANGE_GROUP'),
+               ('DATABASE_PRINCIPAL_CHANGE_GROUP'), ('DATABASE_PRINCIPAL_IMPERSONATION_GROUP'),
+               ('DATABASE_ROLE_MEMBER_CHANGE_GROUP'), ('SCHEMA_OBJECT_OWNERSHIP_CHANGE_GROUP'),
+               ('SCHEMA_OBJECT_PERMISSION_CHANGE_GROUP')) g(action_group)
+  UNION ALL
+  SELECT t.tier, 'server', g.action_group
+  FROM (VALUES ('legacy'), ('current')) t(tier),
+       (VALUES ('LOGIN_CHANGE_PASSWORD_GROUP'), ('SERVER_OBJECT_OWNERSHIP_CHANGE_GROUP'),
+               ('SERVER_OBJECT_PERMISSION_CHANGE_GROUP'), ('SERVER_PERMISSION_CHANGE_GROUP'),
+               ('SERVER_PRINCIPAL_CHANGE_GROUP'), ('SERVER_PRINCIPAL_IMPERSONATION_GROUP'),
+               ('SERVER_ROLE_MEMBER_CHANGE_GROUP')) g(action_group)
+  UNION ALL
+  SELECT 'current', s.scope, g.action_group
+  FROM (VALUES ('server'), ('database')) s(scope),
+       (VALUES ('USER_CHANGE_PASSWORD_GROUP'), ('USER_DEFINED_AUDIT_GROUP')) g(action_group)),
+tiers AS (
+  SELECT instance, CASE WHEN v < 11 THEN 'legacy' WHEN v >= 11 THEN 'current' END AS tier
+  FROM (SELECT instance, TRY_CAST(trim(substring(product_version, 1, 4)) AS DECIMAL(5,3)) AS v
+        FROM instances)),
+scoped AS (
+  SELECT e.*, t.tier, CASE WHEN e.database_name IS NOT NULL THEN 'database' ELSE 'server' END
+         AS scope
+  FROM audit_events e LEFT JOIN tiers t ON t.instance = e.server_instance_name)"""
+
+QUERIES.update({
+    "apply_capture_policy": f"""
+WITH {POLICY_VALUES}
+SELECT server_instance_name AS instance, file_name, audit_file_offset, action_id, tier, scope
+FROM scoped s
+WHERE EXISTS (SELECT 1 FROM audit_actions a JOIN policy p ON p.action_group = a.containing_group_name
+              WHERE rtrim(a.action_id) = rtrim(s.action_id) AND p.tier = s.tier
+                AND p.scope = s.scope)""",
+    "capture_policy_coverage": f"""
+WITH {POLICY_VALUES},
+groups AS (SELECT DISTINCT rtrim(action_id) AS aid, containing_group_name AS action_group
+           FROM audit_actions)
+SELECT s.server_instance_name AS instance, s.tier, s.scope, g.action_group,
+       count(*) FILTER (WHERE p.tier IS NOT NULL) AS kept,
+       count(*) FILTER (WHERE p.tier IS NULL) AS dropped
+FROM scoped s LEFT JOIN groups g ON g.aid = rtrim(s.action_id)
+LEFT JOIN policy p ON p.tier = s.tier AND p.scope = s.scope AND p.action_group = g.action_group
+GROUP BY ALL""",
+    "deny_entries": """
+SELECT DISTINCT 'server' AS level, x.instance, CAST(NULL AS VARCHAR) AS database_name,
+       p.name AS grantee, x.permission_name, x.class_desc
+FROM server_permissions x
+LEFT JOIN server_principals p ON p.instance = x.instance AND p.captured_at = x.captured_at
+      AND p.principal_id = x.grantee_principal_id
+WHERE x.state_desc = 'DENY'
+  AND x.captured_at = (SELECT max(captured_at) FROM server_principals m WHERE m.instance = x.instance)
+UNION
+SELECT DISTINCT 'database', x.instance, x.database_name, p.name, x.permission_name, x.class_desc
+FROM database_permissions x
+LEFT JOIN database_principals p ON p.instance = x.instance AND p.captured_at = x.captured_at
+      AND p.database_name = x.database_name AND p.principal_id = x.grantee_principal_id
+WHERE x.state_desc = 'DENY'
+  AND x.captured_at = (SELECT max(captured_at) FROM database_principals m
+                       WHERE m.instance = x.instance)""",
+    "disabled_login_grants": """
+WITH latest AS (SELECT * FROM server_principals p WHERE captured_at =
+                  (SELECT max(captured_at) FROM server_principals m WHERE m.instance = p.instance)),
+dis AS (SELECT * FROM latest WHERE is_disabled AND type_desc <> 'SERVER_ROLE')
+SELECT DISTINCT d.instance, d.name AS login, r.name AS permission, 'role' AS via
+FROM dis d JOIN server_role_members m ON m.instance = d.instance AND m.captured_at = d.captured_at
+      AND m.member_principal_id = d.principal_id
+JOIN latest r ON r.instance = m.instance AND r.principal_id = m.role_principal_id
+UNION
+SELECT DISTINCT d.instance, d.name, x.permission_name, 'direct'
+FROM dis d JOIN server_permissions x ON x.instance = d.instance AND x.captured_at = d.captured_at
+      AND x.grantee_principal_id = d.principal_id""",
+    "server_role_grants": f"""
+WITH {CAPTURES}
+SELECT m.instance, c.snap_id, lg.login_name, p.type_desc AS login_type, r.is_disabled,
+       r.name AS permission_name, r.type_desc AS permission_type, p.create_date, p.modify_date
+FROM server_role_members m
+JOIN caps c ON c.instance = m.instance AND c.captured_at = m.captured_at
+JOIN server_principals r ON r.instance = m.instance AND r.captured_at = m.captured_at
+      AND r.principal_id = m.role_principal_id
+JOIN server_principals p ON p.instance = m.instance AND p.captured_at = m.captured_at
+      AND p.principal_id = m.member_principal_id
+LEFT JOIN lg ON lg.instance = p.instance AND lg.sid = p.sid""",
+    "server_direct_grants": f"""
+WITH {CAPTURES}
+SELECT DISTINCT x.instance, c.snap_id, lg.login_name, p.type_desc AS login_type, p.is_disabled,
+       x.permission_name, x.class_desc AS permission_type, p.create_date, p.modify_date
+FROM server_permissions x
+JOIN caps c ON c.instance = x.instance AND c.captured_at = x.captured_at
+JOIN server_principals p ON p.instance = x.instance AND p.captured_at = x.captured_at
+      AND p.principal_id = x.grantee_principal_id
+LEFT JOIN lg ON lg.instance = p.instance AND lg.sid = p.sid""",
+    "database_role_grants": f"""
+WITH {DB_CAPTURES}, {DB_ROWS}
+SELECT DISTINCT r.instance, c.snap_id, principal_name, login_name, database_name, permission_name,
+       permission_type
+FROM db_role r JOIN dcaps c ON c.instance = r.instance AND c.captured_at = r.captured_at""",
+    "database_direct_grants": f"""
+WITH {DB_CAPTURES}, {DB_ROWS}
+SELECT DISTINCT r.instance, c.snap_id, principal_name, login_name, database_name, permission_name,
+       permission_type
+FROM db_direct r JOIN dcaps c ON c.instance = r.instance AND c.captured_at = r.captured_at""",
+    "fill_missing": f"""
+WITH {DB_CAPTURES}, {DB_ROWS},
+u AS (SELECT DISTINCT r.instance, c.snap_id, principal_name, login_name, database_name,
+             permission_name, permission_type
+      FROM db_role r JOIN dcaps c ON c.instance = r.instance AND c.captured_at = r.captured_at
+      UNION ALL
+      SELECT DISTINCT r.instance, c.snap_id, principal_name, login_name, database_name,
+             permission_name, permission_type
+      FROM db_direct r JOIN dcaps c ON c.instance = r.instance AND c.captured_at = r.captured_at)
+SELECT instance, snap_id, principal_name, coalesce(login_name, 'N/A') AS login_name,
+       coalesce(database_name, 'N/A') AS database_name,
+       coalesce(permission_name, 'N/A') AS permission_name, permission_type FROM u""",
+    "late_audit_events": """
+WITH r AS (SELECT DISTINCT server_instance_name AS instance, file_name, audit_file_offset,
+                  event_time FROM audit_events),
+m AS (SELECT *, max(event_time) OVER (PARTITION BY instance ORDER BY file_name, audit_file_offset
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before FROM r)
+SELECT instance, file_name, audit_file_offset, event_time, newest_before,
+       CAST(epoch_us(newest_before) - epoch_us(event_time) AS DOUBLE) / 1e6 AS lag_seconds
+FROM m WHERE event_time < newest_before""",
+    "long_statement_fragments": """
+WITH d AS (SELECT DISTINCT server_instance_name, event_time, session_id, transaction_id,
+                  action_id, sequence_number, statement FROM audit_events),
+g AS (SELECT server_instance_name AS instance, event_time, session_id, transaction_id, action_id,
+             CAST(count(DISTINCT sequence_number) AS INTEGER) AS fragments,
+             string_agg(coalesce(statement, ''), '' ORDER BY sequence_number,
+                        coalesce(statement, '')) AS statement,
+             max(sequence_number) AS top
+      FROM d GROUP BY ALL)
+SELECT instance, event_time, session_id, transaction_id, action_id, fragments,
+       coalesce(statement, '') AS statement, CAST(length(coalesce(statement, '')) AS INTEGER)
+       AS length
+FROM g WHERE top > 1""",
+    "top_principals_approx": """
+WITH c AS (SELECT server_instance_name AS instance, session_server_principal_name AS principal,
+                  count(*) AS n FROM audit_events GROUP BY ALL),
+t AS (SELECT instance, sum(n) AS total FROM c GROUP BY instance)
+SELECT c.instance, c.principal, CAST(n AS DOUBLE) AS est_events, n / total AS share
+FROM c JOIN t USING (instance) WHERE principal IS NOT NULL AND n >= 0.05 * total""",
+    "load_database_catalogs": """
+SELECT 'database_principals' AS table_name, instance, captured_at, database_name, count(*) AS rows
+FROM database_principals GROUP BY ALL
+UNION ALL
+SELECT 'database_role_members', instance, captured_at, database_name, count(*)
+FROM database_role_members GROUP BY ALL
+UNION ALL
+SELECT 'database_permissions', instance, captured_at, database_name, count(*)
+FROM database_permissions GROUP BY ALL""",
+    "load_server_catalog": """
+SELECT 'server_principals' AS table_name, instance, captured_at, count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM server_principals d
+        WHERE d.instance = s.instance AND d.captured_at = s.captured_at)) AS distinct_rows
+FROM server_principals s GROUP BY instance, captured_at
+UNION ALL
+SELECT 'server_role_members', instance, captured_at, count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM server_role_members d
+        WHERE d.instance = s.instance AND d.captured_at = s.captured_at))
+FROM server_role_members s GROUP BY instance, captured_at
+UNION ALL
+SELECT 'server_permissions', instance, captured_at, count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM server_permissions d
+        WHERE d.instance = s.instance AND d.captured_at = s.captured_at))
+FROM server_permissions s GROUP BY instance, captured_at
+UNION ALL
+SELECT 'logins', instance, CAST(NULL AS TIMESTAMP), count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM logins d WHERE d.instance = s.instance))
+FROM logins s GROUP BY instance""",
+    "nested_role_closure": """
+WITH RECURSIVE e AS (SELECT DISTINCT instance, captured_at, database_name, member_principal_id,
+                            role_principal_id FROM database_role_members),
+walk(instance, captured_at, database_name, member_principal_id, role_principal_id, depth) AS (
+  SELECT instance, captured_at, database_name, member_principal_id, role_principal_id, 1 FROM e
+  UNION
+  SELECT w.instance, w.captured_at, w.database_name, w.member_principal_id, e.role_principal_id,
+         w.depth + 1
+  FROM walk w JOIN e ON e.instance = w.instance AND e.captured_at = w.captured_at
+       AND e.database_name = w.database_name AND e.member_principal_id = w.role_principal_id
+  WHERE w.depth < 64)
+SELECT instance, captured_at, database_name, member_principal_id, role_principal_id,
+       CAST(min(depth) AS INTEGER) AS depth
+FROM walk GROUP BY ALL""",
+})
