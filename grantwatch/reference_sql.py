@@ -618,3 +618,159 @@ SELECT instance, captured_at, database_name, member_principal_id, role_principal
        CAST(min(depth) AS INTEGER) AS depth
 FROM walk GROUP BY ALL""",
 })
+
+
+# ------------------------------------------------------------ timelines, scopes, rules
+
+QUERIES.update({
+    "unchanged_rows": f"""
+WITH {CAPTURES}, {SERVER_ROWS}, {SERVER_SNAP},
+last AS (SELECT instance, max(snap_id) AS l FROM caps GROUP BY instance HAVING max(snap_id) >= 2)
+SELECT s.instance, 'last' AS side, s.snap_id, {', '.join('s.' + c.strip() for c in SERVER_COLS.split(','))}
+FROM srv_snap s JOIN last USING (instance)
+WHERE s.snap_id = last.l AND EXISTS (SELECT 1 FROM srv_snap o WHERE o.instance = s.instance
+      AND o.snap_id = last.l - 1 AND {_server_key_match('o', 's')})
+UNION ALL
+SELECT s.instance, 'prev', s.snap_id, {', '.join('s.' + c.strip() for c in SERVER_COLS.split(','))}
+FROM srv_snap s JOIN last USING (instance)
+WHERE s.snap_id = last.l - 1 AND EXISTS (SELECT 1 FROM srv_snap o WHERE o.instance = s.instance
+      AND o.snap_id = last.l AND {_server_key_match('o', 's')})""",
+    "grant_timeline": f"""
+WITH {CAPTURES}, {SERVER_ROWS}, {SERVER_SNAP},
+k AS (SELECT instance, snap_id, {_f('login_name')} AS k1, {_f('login_type')} AS k2, is_disabled,
+             {_f('permission_name')} AS k3, {_f('permission_type')} AS k4, create_date,
+             login_name, login_type, permission_name, permission_type FROM srv_snap),
+g AS (SELECT instance, snap_id, k1, k2, is_disabled, k3, k4, create_date,
+             min(min(login_name)) OVER grant_w AS login_name,
+             min(min(login_type)) OVER grant_w AS login_type,
+             min(min(permission_name)) OVER grant_w AS permission_name,
+             min(min(permission_type)) OVER grant_w AS permission_type,
+             snap_id - row_number() OVER (PARTITION BY instance, k1, k2, is_disabled, k3, k4,
+                                          create_date ORDER BY snap_id) AS island
+      FROM k GROUP BY instance, snap_id, k1, k2, is_disabled, k3, k4, create_date
+      WINDOW grant_w AS (PARTITION BY instance, k1, k2, is_disabled, k3, k4, create_date)),
+i AS (SELECT instance, login_name, login_type, is_disabled, permission_name, permission_type,
+             create_date, min(snap_id) AS first_snap_id, max(snap_id) AS last_snap_id
+      FROM g GROUP BY instance, k1, k2, is_disabled, k3, k4, create_date, island, login_name,
+               login_type, permission_name, permission_type)
+SELECT i.*, f.captured_at AS first_seen, l.captured_at AS last_seen,
+       i.last_snap_id < (SELECT max(snap_id) FROM caps m WHERE m.instance = i.instance) AS ended
+FROM i JOIN caps f ON f.instance = i.instance AND f.snap_id = i.first_snap_id
+JOIN caps l ON l.instance = i.instance AND l.snap_id = i.last_snap_id""",
+    "filter_server_scope": f"""
+WITH {CAPTURES}, {SERVER_ROWS.replace('srv_rows AS (', 'all_rows AS (')},
+srv_rows AS (SELECT * FROM all_rows
+             WHERE regexp_full_match(lower(rtrim(principal_name)), 'kestrel\\\\svc.*'))
+, {SERVER_SNAP.strip()}
+SELECT * FROM srv_snap""",
+    "filter_database_scope": f"""
+WITH {DB_CAPTURES}, {DB_ROWS},
+u AS (SELECT DISTINCT r.instance, c.snap_id, principal_name, login_name, database_name,
+             permission_name, permission_type
+      FROM db_rows r JOIN dcaps c ON c.instance = r.instance AND c.captured_at = r.captured_at)
+SELECT DISTINCT instance, snap_id, principal_name, coalesce(login_name, 'N/A') AS login_name,
+       coalesce(database_name, 'N/A') AS database_name,
+       coalesce(permission_name, 'N/A') AS permission_name, permission_type
+FROM u
+WHERE (lower(rtrim(coalesce(login_name, ''))) LIKE 'app\\_%' ESCAPE '\\'
+       OR lower(rtrim(coalesce(principal_name, ''))) LIKE 'app\\_%' ESCAPE '\\')
+  AND lower(rtrim(database_name)) LIKE '%hist%'
+  AND principal_name IS NOT NULL""",
+    "validate_audit_input": """
+WITH r AS (
+  SELECT server_instance_name AS instance, unnest([
+    CASE WHEN event_time IS NULL THEN 'not_null:event_time' END,
+    CASE WHEN succeeded IS NULL THEN 'not_null:succeeded' END,
+    CASE WHEN is_column_permission IS NULL THEN 'not_null:is_column_permission' END,
+    CASE WHEN session_id IS NULL THEN 'not_null:session_id' END,
+    CASE WHEN sequence_number < 1 THEN 'min:sequence_number' END,
+    CASE WHEN length(statement) > 4000 THEN 'max_length:statement' END,
+    CASE WHEN length(additional_information) > 4000 THEN 'max_length:additional_information' END,
+    CASE WHEN length(session_server_principal_name) > 128
+         THEN 'max_length:session_server_principal_name' END,
+    CASE WHEN length(server_principal_name) > 128 THEN 'max_length:server_principal_name' END,
+    CASE WHEN length(target_server_principal_name) > 128
+         THEN 'max_length:target_server_principal_name' END,
+    CASE WHEN length(database_principal_name) > 128 THEN 'max_length:database_principal_name' END,
+    CASE WHEN length(server_instance_name) > 128 THEN 'max_length:server_instance_name' END,
+    CASE WHEN length(database_name) > 128 THEN 'max_length:database_name' END,
+    CASE WHEN length(schema_name) > 128 THEN 'max_length:schema_name' END,
+    CASE WHEN length(object_name) > 128 THEN 'max_length:object_name' END]) AS rule
+  FROM audit_events)
+SELECT instance, rule, count(*) AS failures FROM r WHERE rule IS NOT NULL GROUP BY ALL""",
+})
+
+
+DCAPS_ONLY = DB_CAPTURES.replace(",\nlg AS (SELECT DISTINCT instance, sid, login_name FROM logins)", "")
+
+
+def _length_rules(spec: dict[str, int]) -> str:
+    return ", ".join(f"CASE WHEN length({c}) > {n} THEN 'max_length:{c}' END"
+                     for c, n in spec.items())
+
+
+QUERIES.update({
+    "check_contract": f"""
+WITH {CAPTURES}, {SERVER_ROWS}, {SERVER_SNAP}, {DCAPS_ONLY}, {DB_ROWS},
+db_all AS (
+  SELECT f.instance, c.snap_id, min(principal_name) AS principal_name,
+         min(login_name) AS login_name, min(database_name) AS database_name,
+         min(permission_name) AS permission_name, min(permission_type) AS permission_type
+  FROM (SELECT instance, captured_at, principal_name, coalesce(login_name, 'N/A') AS login_name,
+               coalesce(database_name, 'N/A') AS database_name,
+               coalesce(permission_name, 'N/A') AS permission_name, permission_type
+        FROM db_rows) f
+  JOIN dcaps c ON c.instance = f.instance AND c.captured_at = f.captured_at
+  GROUP BY f.instance, c.snap_id, f.captured_at, {_f('principal_name')}, {_f('login_name')},
+           {_f('database_name')}, {_f('permission_name')}, {_f('permission_type')}),
+kept AS ({KEPT}),
+r AS (
+  SELECT 'server_grants' AS table_name, instance, snap_id, unnest([{_length_rules(
+      {'login_name': 128, 'permission_name': 128, 'login_type': 60, 'permission_type': 60})}])
+      AS rule FROM srv_snap
+  UNION ALL
+  SELECT 'database_grants', instance, snap_id, unnest([
+      CASE WHEN principal_name IS NULL THEN 'not_null:principal_name' END,
+      CASE WHEN permission_type IS NULL THEN 'not_null:permission_type' END,
+      {_length_rules({'principal_name': 128, 'login_name': 128, 'database_name': 300,
+                      'permission_name': 300, 'permission_type': 128})}]) FROM db_all
+  UNION ALL
+  SELECT 'audit_history', instance, CAST(NULL AS INTEGER), unnest([{_length_rules(
+      {'action_name': 128, **{c.strip(): 128 for c in HISTORY_NAMES.split(',')},
+       'class_type_desc': 35, 'statement': 4000, 'additional_information': 4000})}]) FROM kept)
+SELECT table_name, rule, instance, snap_id, count(*) AS violations
+FROM r WHERE rule IS NOT NULL GROUP BY ALL""",
+    "effective_database_permissions": """
+WITH RECURSIVE latest AS (
+  SELECT instance, max(captured_at) AS captured_at FROM database_principals GROUP BY instance),
+p AS (SELECT d.* FROM database_principals d JOIN latest USING (instance, captured_at)),
+e AS (SELECT DISTINCT m.instance, m.captured_at, m.database_name, m.member_principal_id,
+             m.role_principal_id FROM database_role_members m JOIN latest USING (instance, captured_at)),
+users AS (SELECT * FROM p WHERE type_desc NOT IN ('DATABASE_ROLE', 'APPLICATION_ROLE')),
+walk(instance, captured_at, database_name, member_principal_id, role_principal_id, depth) AS (
+  SELECT instance, captured_at, database_name, principal_id, principal_id, 0 FROM users
+  UNION
+  SELECT w.instance, w.captured_at, w.database_name, w.member_principal_id, e.role_principal_id,
+         w.depth + 1
+  FROM walk w JOIN e ON e.instance = w.instance AND e.captured_at = w.captured_at
+       AND e.database_name = w.database_name AND e.member_principal_id = w.role_principal_id
+  WHERE w.depth < 64),
+reach AS (SELECT instance, captured_at, database_name, member_principal_id, role_principal_id,
+                 min(depth) AS depth FROM walk GROUP BY ALL),
+held AS (
+  SELECT r.instance, r.database_name, u.name AS "user", x.permission_name, x.state_desc, r.depth,
+         g.name AS grantee
+  FROM reach r
+  JOIN users u ON u.instance = r.instance AND u.captured_at = r.captured_at
+       AND u.database_name = r.database_name AND u.principal_id = r.member_principal_id
+  JOIN database_permissions x ON x.instance = r.instance AND x.captured_at = r.captured_at
+       AND x.database_name = r.database_name AND x.grantee_principal_id = r.role_principal_id
+  LEFT JOIN p g ON g.instance = r.instance AND g.database_name = r.database_name
+       AND g.principal_id = r.role_principal_id
+  WHERE x.class_desc = 'DATABASE'),
+m AS (SELECT *, min(depth) OVER (PARTITION BY instance, database_name, "user", permission_name,
+                                 state_desc) AS md FROM held)
+SELECT instance, database_name, "user", permission_name, state_desc,
+       CAST(md AS INTEGER) AS min_depth, min(grantee) AS via
+FROM m WHERE depth = md GROUP BY instance, database_name, "user", permission_name, state_desc, md""",
+})
