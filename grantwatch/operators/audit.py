@@ -144,10 +144,12 @@ def late_audit_events(events: DataFrame) -> DataFrame:
 
     Rollover files are bounded in size, so the in-file running maximum is a
     window per file; the maximum over earlier files comes from a per-file
-    aggregate (one row per file) with a window per instance.
+    aggregate (one row per file) with a window per instance. Exact repeats of
+    a record share its file and time, so they are collapsed only among the
+    (few) late rows instead of shuffling the whole log for a distinct first.
     """
     records = events.select(F.col("server_instance_name").alias("instance"), "file_name",
-                            "audit_file_offset", "event_time").distinct()
+                            "audit_file_offset", "event_time")
     in_file = Window.partitionBy("instance", "file_name").orderBy("audit_file_offset") \
         .rowsBetween(Window.unboundedPreceding, -1)
     per_file = records.groupBy("instance", "file_name").agg(F.max("event_time").alias("_file_max"))
@@ -161,18 +163,24 @@ def late_audit_events(events: DataFrame) -> DataFrame:
     lag = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("newest_before")) / F.lit(1e6)
     return (out.filter(F.col("event_time") < F.col("newest_before"))
             .select("instance", "file_name", "audit_file_offset", "event_time", "newest_before",
-                    lag.cast("double").alias("lag_seconds")))
+                    lag.cast("double").alias("lag_seconds"))
+            .distinct())
 
 
 RECORD_KEYS = ("server_instance_name", "event_time", "session_id", "transaction_id", "action_id")
 
 
 def long_statement_fragments(events: DataFrame) -> DataFrame:
-    """Reassemble statements split into fragments; one row per split record."""
-    rows = events.select(*RECORD_KEYS, "sequence_number", "statement").distinct()
-    split = rows.filter(F.col("sequence_number") > 1).select(*RECORD_KEYS).distinct()
-    cond = [rows[k].eqNullSafe(split[k]) for k in RECORD_KEYS]
-    parts = rows.join(split, cond, "left_semi")
+    """Reassemble statements split into fragments; one row per split record.
+
+    Split records are rare (statements over 4000 characters), so their keys
+    are found first from the later fragments, and only their rows are
+    de-duplicated and grouped; the bulk of the log is never shuffled.
+    """
+    split = events.filter(F.col("sequence_number") > 1).select(*RECORD_KEYS).distinct()
+    cond = [events[k].eqNullSafe(split[k]) for k in RECORD_KEYS]
+    parts = (events.join(split, cond, "left_semi")
+             .select(*RECORD_KEYS, "sequence_number", "statement").distinct())
     grouped = parts.groupBy(*RECORD_KEYS).agg(
         F.countDistinct("sequence_number").cast("int").alias("fragments"),
         F.array_sort(F.collect_list(F.struct("sequence_number",
