@@ -152,15 +152,29 @@ def fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- diff jobs
 
+def _append_change_log(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Append change rows to a change log partitioned by run and read the log back."""
+    path = scratch_path(spark, name)
+    store_ops.append_history(rows, path)
+    return spark.read.parquet(path)
+
+
 def server_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Server GRANT/REVOKE rows between each instance's latest capture and the one before."""
+    """Server GRANT/REVOKE rows between each instance's latest capture and the one before,
+    appended to a server change log."""
     rows = server_change_rows_for(Tables(spark, tables_dir), "latest")
-    return rows.select(*SERVER_CHANGE_COLUMNS)
+    stored = _append_change_log(spark, rows.select("run_id", *SERVER_CHANGE_COLUMNS),
+                                "server-change-log")
+    return stored.select(*SERVER_CHANGE_COLUMNS)
 
 
 def database_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Database GRANT/REVOKE rows between each instance's two newest captures, appended to a
+    database change log."""
     rows = database_change_rows_for(Tables(spark, tables_dir), "latest")
-    return rows.select(*DATABASE_CHANGE_COLUMNS)
+    stored = _append_change_log(spark, rows.select("run_id", *DATABASE_CHANGE_COLUMNS),
+                                "database-change-log")
+    return stored.select(*DATABASE_CHANGE_COLUMNS)
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

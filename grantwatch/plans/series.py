@@ -33,6 +33,7 @@ from grantwatch.operators.ids import assign_row_ids
 from grantwatch.schemas import (AUDIT_HISTORY_COLUMNS, DATABASE_DIFF_KEYS,
                                 DATABASE_GRANT_COLUMNS, DATABASE_TEXT_COLUMNS, SERVER_DIFF_KEYS,
                                 SERVER_GRANT_COLUMNS, SERVER_TEXT_COLUMNS)
+from grantwatch.session import checkpoint_root
 from grantwatch.sources.tables import Tables
 
 TOP_EVENTS = 10  # audit events listed per report
@@ -75,7 +76,10 @@ class RunSeries:
 
     @cached_property
     def captures(self) -> DataFrame:
-        return cap.capture_numbers(self.t.server_principals)
+        """Capture numbers, materialised once (instances x captures rows) and reused by every
+        step, instead of re-deriving them from the principals extract at each use."""
+        checkpoint_root(self.t.spark)
+        return cap.capture_numbers(self.t.server_principals).checkpoint()
 
     @cached_property
     def runs(self) -> DataFrame:
