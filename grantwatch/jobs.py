@@ -580,3 +580,24 @@ def audit_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     store_ops.append_history(rows.select("id", "snap_id", *AUDIT_HISTORY_COLUMNS), path,
                              partition_col="snap_id")
     return spark.read.parquet(path).select("id", "snap_id", *AUDIT_HISTORY_COLUMNS)
+
+
+def privileged_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logins of each instance's newest capture that hold administrative roles or permissions."""
+    t = Tables(spark, tables_dir)
+    return fnd.privileged_logins(t.server_principals, t.server_role_members, t.server_permissions)
+
+
+def permission_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GRANT and REVOKE counts per instance, run, level and permission over the capture series."""
+    s = _series(spark, tables_dir)
+
+    def counts(rows: DataFrame, level: str) -> DataFrame:
+        return (rows.groupBy("instance", "run_id", "discovered_ts", "permission_name")
+                .agg(F.count_if(F.col("permission_change") == "GRANT").alias("grants"),
+                     F.count_if(F.col("permission_change") == "REVOKE").alias("revokes"))
+                .withColumn("level", F.lit(level)))
+
+    out = counts(s.server_changes, "server").unionByName(counts(s.database_changes, "database"))
+    return out.select("instance", "run_id", "discovered_ts", "level", "permission_name", "grants",
+                      "revokes")

@@ -774,3 +774,37 @@ SELECT instance, database_name, "user", permission_name, state_desc,
        CAST(md AS INTEGER) AS min_depth, min(grantee) AS via
 FROM m WHERE depth = md GROUP BY instance, database_name, "user", permission_name, state_desc, md""",
 })
+
+
+QUERIES.update({
+    "privileged_logins": """
+WITH latest AS (SELECT * FROM server_principals p WHERE captured_at =
+                  (SELECT max(captured_at) FROM server_principals m WHERE m.instance = p.instance)),
+lg AS (SELECT * FROM latest WHERE type_desc <> 'SERVER_ROLE')
+SELECT DISTINCT l.instance, l.name AS login, l.type_desc AS login_type, l.is_disabled,
+       r.name AS privilege, 'role' AS via
+FROM server_role_members m
+JOIN latest r ON r.instance = m.instance AND r.captured_at = m.captured_at
+     AND r.principal_id = m.role_principal_id
+JOIN lg l ON l.instance = m.instance AND l.captured_at = m.captured_at
+     AND l.principal_id = m.member_principal_id
+WHERE lower(rtrim(r.name)) IN ('sysadmin', 'securityadmin', 'serveradmin', 'setupadmin',
+                               'processadmin', 'diskadmin', 'dbcreator', 'bulkadmin')
+UNION
+SELECT DISTINCT l.instance, l.name, l.type_desc, l.is_disabled, x.permission_name, 'direct'
+FROM server_permissions x
+JOIN lg l ON l.instance = x.instance AND l.captured_at = x.captured_at
+     AND l.principal_id = x.grantee_principal_id
+WHERE x.permission_name IN ('CONTROL SERVER', 'ALTER ANY LOGIN', 'IMPERSONATE ANY LOGIN')
+  AND x.state_desc <> 'DENY'""",
+    "permission_churn": f"""
+SELECT instance, run_id, discovered_ts, 'server' AS level, permission_name,
+       count(*) FILTER (WHERE permission_change = 'GRANT') AS grants,
+       count(*) FILTER (WHERE permission_change = 'REVOKE') AS revokes
+FROM ({_server_changes(CONSECUTIVE_PAIRS)}) GROUP BY ALL
+UNION ALL
+SELECT instance, run_id, discovered_ts, 'database', permission_name,
+       count(*) FILTER (WHERE permission_change = 'GRANT'),
+       count(*) FILTER (WHERE permission_change = 'REVOKE')
+FROM ({_database_changes(CONSECUTIVE_PAIRS)}) GROUP BY ALL""",
+})
