@@ -601,3 +601,10 @@ def permission_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = counts(s.server_changes, "server").unionByName(counts(s.database_changes, "database"))
     return out.select("instance", "run_id", "discovered_ts", "level", "permission_name", "grants",
                       "revokes")
+
+
+def login_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server login, the captures where it appeared, vanished, was disabled or enabled,
+    re-created, modified or renamed."""
+    t = Tables(spark, tables_dir)
+    return fnd.login_lifecycle(t.server_principals, server_captures(t))

@@ -808,3 +808,33 @@ SELECT instance, run_id, discovered_ts, 'database', permission_name,
        count(*) FILTER (WHERE permission_change = 'REVOKE')
 FROM ({_database_changes(CONSECUTIVE_PAIRS)}) GROUP BY ALL""",
 })
+
+
+QUERIES["login_lifecycle"] = f"""
+WITH {CAPTURES},
+r AS (SELECT p.instance, p.principal_id AS k, p.name, c.snap_id, p.is_disabled,
+             p.create_date, p.modify_date
+      FROM server_principals p JOIN caps c USING (instance, captured_at)
+      WHERE p.type_desc <> 'SERVER_ROLE'),
+m AS (SELECT *, lag(snap_id) OVER w AS ps, lag(name) OVER w AS pn, lag(is_disabled) OVER w AS pd,
+             lag(create_date) OVER w AS pc, lag(modify_date) OVER w AS pm,
+             lead(snap_id) OVER w AS ns
+      FROM r WINDOW w AS (PARTITION BY instance, k ORDER BY snap_id)),
+ev AS (
+  SELECT instance, name AS login, snap_id, 'appeared' AS event FROM m
+  WHERE (ps IS NULL AND snap_id > 1) OR ps < snap_id - 1
+  UNION ALL SELECT instance, name, snap_id, 'disabled' FROM m
+  WHERE ps = snap_id - 1 AND NOT pd AND is_disabled
+  UNION ALL SELECT instance, name, snap_id, 'enabled' FROM m
+  WHERE ps = snap_id - 1 AND pd AND NOT is_disabled
+  UNION ALL SELECT instance, name, snap_id, 'recreated' FROM m
+  WHERE ps = snap_id - 1 AND pc <> create_date
+  UNION ALL SELECT instance, name, snap_id, 'modified' FROM m
+  WHERE ps = snap_id - 1 AND pc = create_date AND pm <> modify_date
+  UNION ALL SELECT instance, name, snap_id, 'renamed' FROM m
+  WHERE ps = snap_id - 1 AND pn <> name
+  UNION ALL SELECT m.instance, m.name, m.snap_id + 1, 'vanished' FROM m
+  WHERE (ns IS NULL AND m.snap_id < (SELECT max(snap_id) FROM caps x WHERE x.instance = m.instance))
+     OR ns > m.snap_id + 1)
+SELECT ev.instance, ev.login, CAST(ev.snap_id AS INTEGER) AS snap_id, c.captured_at, ev.event
+FROM ev JOIN caps c ON c.instance = ev.instance AND c.snap_id = ev.snap_id"""
