@@ -23,6 +23,7 @@ def to_source(col: Column | str, hours: int = LOCAL_OFFSET_HOURS) -> Column:
 
 
 def ts_literal(value: dt.datetime | str) -> Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    """A timestamp_ntz literal, parsed from text so no time zone takes part."""
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")

@@ -838,3 +838,7 @@ ev AS (
      OR ns > m.snap_id + 1)
 SELECT ev.instance, ev.login, CAST(ev.snap_id AS INTEGER) AS snap_id, c.captured_at, ev.event
 FROM ev JOIN caps c ON c.instance = ev.instance AND c.snap_id = ev.snap_id"""
+
+
+QUERIES["snapshot_between"] = (f"SELECT * FROM ({SERVER_SNAPSHOT}) WHERE snap_ts >= TIMESTAMP "
+                               "'2026-10-01 00:00:00' AND snap_ts < TIMESTAMP '2026-10-15 00:00:00'")
