@@ -18,9 +18,9 @@ def test_active_principals_within_tolerance(spark, odd):
 def test_top_principals_bounds(spark, odd):
     rows = jobs.top_principals_approx(spark, odd).collect()
     exact = duckdb_views(odd).sql(
-        "SELECT server_instance_name, session_server_principal_name, count(*), "
-        "sum(count(*)) OVER (PARTITION BY server_instance_name) FROM audit_events "
-        "GROUP BY ALL").fetchall()
+        "WITH c AS (SELECT server_instance_name AS i, session_server_principal_name AS p, "
+        "count(*) AS n FROM audit_events GROUP BY ALL) "
+        "SELECT i, p, n, sum(n) OVER (PARTITION BY i) FROM c").fetchall()
     got = {(r.instance, r.principal): r.est_events for r in rows}
     for inst, principal, n, total in exact:
         if principal is None:
