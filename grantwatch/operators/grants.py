@@ -160,10 +160,20 @@ def database_direct_grants(principals, permissions, logins, captures) -> DataFra
     return rows.select("instance", "snap_id", *DATABASE_GRANT_COLUMNS).distinct()
 
 
-def database_grant_rows(principals, members, permissions, logins, captures) -> DataFrame:
-    """Union of distinct role rows and distinct direct rows, before any filling."""
-    return (database_role_grants(principals, members, logins, captures)
-            .unionByName(database_direct_grants(principals, permissions, logins, captures)))
+def database_grant_rows(principals, members, permissions, logins, captures,
+                        distinct: bool = True) -> DataFrame:
+    """Union of role rows and direct rows (each distinct unless ``distinct`` is off), unfilled.
+
+    The snapshot turns ``distinct`` off: its own case-folded distinct subsumes
+    the exact one, which would cost two more shuffles of the database catalogs.
+    """
+    if distinct:
+        return (database_role_grants(principals, members, logins, captures)
+                .unionByName(database_direct_grants(principals, permissions, logins, captures)))
+    cols = ["instance", "snap_id", *DATABASE_GRANT_COLUMNS]
+    role = stamp(_database_role_rows(principals, members, logins), captures).select(*cols)
+    direct = stamp(_database_direct_rows(principals, permissions, logins), captures).select(*cols)
+    return role.unionByName(direct)
 
 
 def fill_missing(df: DataFrame, cols=("login_name", "database_name", "permission_name"),
@@ -192,7 +202,8 @@ def finish_database_snapshot(rows: DataFrame, drop_missing: bool = True) -> Data
 def database_snapshot(principals, members, permissions, logins, captures, login: str = "%",
                       database: str = "%", escape: str | None = None) -> DataFrame:
     """Database snapshot of every capture: instance, snap_id, snap_ts and the grant columns."""
-    rows = database_grant_rows(principals, members, permissions, logins, captures)
+    rows = database_grant_rows(principals, members, permissions, logins, captures,
+                               distinct=False)
     if login != "%" or database != "%":
         rows = filter_database_scope(rows, login, database, escape)
     snap = finish_database_snapshot(rows)
