@@ -8,14 +8,13 @@ folder is only chosen when running in local mode with the setting unset.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC session time, adaptive execution with skew
-# handling, and Arrow for the few pandas-backed steps.
+# handling, dynamic partition overwrite, and Arrow when results go to pandas.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -61,12 +60,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/grantwatch/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used by local file APIs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

@@ -82,3 +82,15 @@ def test_stream_restart_equals_batch(spark, odd):
     assert diff_multisets(rows_of_spark(streamed, cols), rows_of_spark(batch, cols)) == ([], [])
     summary = spark.read.parquet(f"{root}/summary")
     assert summary.agg(F.sum("events")).first()[0] == batch.count()
+
+
+def test_read_audit_files_applies_the_wildcard(spark, odd):
+    from grantwatch.sources.audit_log import read_audit_files
+    root = scratch_path(spark, "test-audit-files")
+    events = Tables(spark, odd).audit_events
+    events.limit(50).write.parquet(f"{root}/FLEET_AUDIT_1")
+    events.limit(30).write.parquet(f"{root}/OTHER_1")
+    got = read_audit_files(spark, root, "part-*.parquet")
+    assert got.count() == 80
+    only = read_audit_files(spark, f"{root}/FLEET_AUDIT_1", "part-*")
+    assert only.count() == 50 and only.columns == events.columns
