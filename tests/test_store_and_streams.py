@@ -94,3 +94,53 @@ def test_read_audit_files_applies_the_wildcard(spark, odd):
     assert got.count() == 80
     only = read_audit_files(spark, f"{root}/FLEET_AUDIT_1", "part-*")
     assert only.count() == 50 and only.columns == events.columns
+
+
+def test_weekly_runs_continue_from_the_stored_cursor(spark, sf001):
+    """Events exported after their run are picked up by the next run only if they are newer
+    than the stored cursor; older ones are lost, as with a time cursor."""
+    from pyspark.sql import Window
+
+    full = Tables(spark, sf001)
+    caps = full.server_principals.select("instance", "captured_at").distinct().withColumn(
+        "rank", F.row_number().over(Window.partitionBy("instance").orderBy("captured_at")))
+    rows = {(r.instance, r.rank): r.captured_at for r in caps.collect()}
+
+    def limited(rank, events):
+        t = Tables(spark, sf001)
+        keep = caps.filter(F.col("rank") <= rank).select("instance", "captured_at")
+        for name in ("server_principals", "server_role_members", "server_permissions",
+                     "database_principals", "database_role_members", "database_permissions"):
+            t._cache[name] = getattr(full, name).join(keep, ["instance", "captured_at"],
+                                                      "left_semi")
+        t._cache["audit_events"] = events
+        return t
+
+    # Week 2: every second audit file has not been exported yet.
+    files = sorted(r.file_name for r in full.audit_events.select("file_name").distinct().collect())
+    early = full.audit_events.filter(F.col("file_name").isin(files[::2]))
+    store = scratch_path(spark, "test-weekly")
+    run_audit(spark, limited(2, early), store)
+    # Week 3: all files are there.
+    run_audit(spark, limited(3, full.audit_events), store)
+
+    kept = jobs.kept_audit_events(full).select("instance", "raw_event_time", "file_name").collect()
+    early_files = set(files[::2])
+    history = HistoryStore(spark, store).read("audit_history")
+    got = {(r.instance, r.run_id): r["count"]
+           for r in history.groupBy("instance", "run_id").count().collect()}
+    want = {}
+    for inst in {i for i, _ in rows}:
+        a1, a2, a3 = (rows.get((inst, k)) for k in (1, 2, 3))
+        seen = [k for k in kept if k.instance == inst and k.file_name in early_files]
+        r1 = [k for k in seen if k.raw_event_time <= a1]
+        r2 = [k for k in seen if a1 < k.raw_event_time <= a2]
+        want[(inst, 1)] = len(r1)
+        if a2 is not None:
+            want[(inst, 2)] = len(r2)
+        if a3 is not None:
+            ingested = r1 + r2
+            cursor = max((k.raw_event_time for k in ingested), default=None)
+            want[(inst, 3)] = sum(1 for k in kept if k.instance == inst and k.raw_event_time <= a3
+                                  and (cursor is None or k.raw_event_time > cursor))
+    assert {k: v for k, v in got.items()} == {k: v for k, v in want.items() if v}
