@@ -531,11 +531,8 @@ def security_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def render_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Escaped HTML rows of the server-change section of every run."""
-    s = _series(spark, tables_dir)
-    cells = rep.server_change_cells(s.server_changes_with_ids, keep=("run_id",))
-    return rep.render_rows(cells, rep.SERVER_SECTION).select("instance", "run_id", "id", "section",
-                                                            "html")
+    """Every report row of every run as an escaped HTML table row with aligned cells."""
+    return _series(spark, tables_dir).rendered_rows
 
 
 def audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:

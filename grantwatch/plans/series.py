@@ -212,8 +212,12 @@ class RunSeries:
                 .drop("_pkey"))
 
     @cached_property
-    def reports(self) -> DataFrame:
-        """The HTML digest of every run with at least one section."""
+    def rendered_rows(self) -> DataFrame:
+        """Every report row of every run as escaped HTML: instance, run_id, section, rank, html.
+
+        Change rows rank by descending id (newest first), audit rows by recency,
+        summary rows by event count.
+        """
         server = rep.render_rows(rep.server_change_cells(
             self.server_changes_with_ids, keep=("run_id",)), rep.SERVER_SECTION)
         server = server.select("instance", "run_id", "section", (-F.col("id")).alias("rank"),
@@ -233,8 +237,12 @@ class RunSeries:
             F.col("events").cast("string").alias("events"))
         summary = rep.render_rows(summary, rep.SUMMARY_SECTION).select(
             "instance", "run_id", "section", "rank", "html")
-        rendered = server.unionByName(database).unionByName(events).unionByName(summary)
-        return rep.render_report(rendered, self.counts)
+        return server.unionByName(database).unionByName(events).unionByName(summary)
+
+    @cached_property
+    def reports(self) -> DataFrame:
+        """The HTML digest of every run with at least one section."""
+        return rep.render_report(self.rendered_rows, self.counts)
 
     @cached_property
     def top_events_with_ids(self) -> DataFrame:
