@@ -20,14 +20,15 @@ LATEST, PREVIOUS = 1, 0
 
 
 def _tag_pairs(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
-    p = pairs.select("instance", "run_id", "last_snap_id", "prev_snap_id", "discovered_ts")
-    latest = snapshots.join(
-        p.withColumnRenamed("last_snap_id", "snap_id").drop("prev_snap_id"),
-        ["instance", "snap_id"]).withColumn("_side", F.lit(LATEST))
-    previous = snapshots.join(
-        p.withColumnRenamed("prev_snap_id", "snap_id").drop("last_snap_id"),
-        ["instance", "snap_id"]).withColumn("_side", F.lit(PREVIOUS))
-    return latest.unionByName(previous)
+    """Each snapshot row once per pair it belongs to, with its side (one join, one scan)."""
+    sides = F.array(
+        F.struct(F.col("last_snap_id").alias("snap_id"), F.lit(LATEST).alias("side")),
+        F.struct(F.col("prev_snap_id").alias("snap_id"), F.lit(PREVIOUS).alias("side")))
+    roles = (pairs.select("instance", "run_id", "discovered_ts", F.explode(sides).alias("_r"))
+             .select("instance", "run_id", "discovered_ts",
+                     F.col("_r.snap_id").cast("int").alias("snap_id"),
+                     F.col("_r.side").alias("_side")))
+    return snapshots.join(roles, ["instance", "snap_id"])
 
 
 def _matched(tagged: DataFrame, keys, text_keys, null_safe: bool) -> DataFrame:
