@@ -42,8 +42,12 @@ def action_dictionary(actions: DataFrame) -> DataFrame:
     return actions.select("action_id", "name").distinct()
 
 
-def decode_audit_events(events: DataFrame, actions: DataFrame, classes: DataFrame) -> DataFrame:
-    """Replace action and class codes with labels; keeps every event (and code repeats)."""
+def decode_audit_events(events: DataFrame, actions: DataFrame, classes: DataFrame,
+                        extra=()) -> DataFrame:
+    """Replace action and class codes with labels; keeps every event (and code repeats).
+
+    ``extra`` names further source columns to carry along (such as the action code).
+    """
     acts = F.broadcast(action_dictionary(actions).select(
         fold("action_id").alias("_a_key"), F.col("name").alias("action_name")))
     cls = F.broadcast(classes.select(fold("class_type").alias("_c_key"), "class_type_desc"))
@@ -51,7 +55,7 @@ def decode_audit_events(events: DataFrame, actions: DataFrame, classes: DataFram
            .join(acts, F.col("_a") == F.col("_a_key"), "left")
            .join(cls, F.col("_c") == F.col("_c_key"), "left"))
     return out.select(F.col("server_instance_name").alias("instance"),
-                      *[c for c in DECODED_COLUMNS if c != "instance"])
+                      *[c for c in DECODED_COLUMNS if c != "instance"], *extra)
 
 
 def filter_audit_noise(decoded: DataFrame, min_session: int = SYSTEM_SESSION_MAX,
@@ -106,14 +110,15 @@ def kept_events(events: DataFrame, actions: DataFrame, classes: DataFrame,
     """Events as stored in the audit history, plus source columns used for ordering.
 
     Output: the history columns (event_time in local time) and raw_event_time,
-    file_name, audit_file_offset.
+    file_name, audit_file_offset, action_id.
     """
-    decoded = filter_audit_noise(decode_audit_events(events, actions, classes))
+    decoded = filter_audit_noise(decode_audit_events(events, actions, classes,
+                                                     extra=("action_id",)))
     kept = suppress_exceptions(decoded, exceptions)
     return kept.select(*[to_local("event_time").alias("event_time") if c == "event_time" else c
                          for c in AUDIT_HISTORY_COLUMNS],
                        F.col("event_time").alias("raw_event_time"), "file_name",
-                       "audit_file_offset")
+                       "audit_file_offset", "action_id")
 
 
 def history_cursor(history: DataFrame) -> DataFrame:

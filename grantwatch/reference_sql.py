@@ -178,7 +178,7 @@ DECODED = f"""
 SELECT e.server_instance_name AS instance, e.event_time, a.name AS action_name, e.succeeded,
        e.is_column_permission, e.session_id, c.class_type_desc,
        {', '.join('e.' + c.strip() for c in HISTORY_NAMES.split(','))}, e.statement,
-       e.additional_information, e.sequence_number, e.file_name, e.audit_file_offset
+       e.additional_information, e.sequence_number, e.file_name, e.audit_file_offset, e.action_id
 FROM audit_events e
 LEFT JOIN (SELECT DISTINCT action_id, name FROM audit_actions) a
        ON {_f('a.action_id')} = {_f('e.action_id')}
@@ -289,7 +289,7 @@ KEPT_RAW = f"""
 SELECT d.instance, d.event_time AS raw_time, d.event_time + INTERVAL 2 HOUR AS event_time,
        d.action_name, d.succeeded, d.is_column_permission, d.session_id, d.class_type_desc,
        {', '.join('d.' + c.strip() for c in HISTORY_NAMES.split(','))}, d.statement,
-       d.additional_information, d.file_name, d.audit_file_offset
+       d.additional_information, d.file_name, d.audit_file_offset, d.action_id
 FROM ({NOISE_FREE}) d
 WHERE {NOT_ALLOW_LISTED}"""
 
@@ -423,7 +423,7 @@ FROM runs r""",
     "audit_history_backfill": f"""
 SELECT CAST(row_number() OVER (PARTITION BY instance ORDER BY event_time, file_name,
        audit_file_offset, action_name) AS BIGINT) AS id, 1 AS snap_id,
-       * EXCLUDE (raw_time, file_name, audit_file_offset)
+       * EXCLUDE (raw_time, file_name, audit_file_offset, action_id)
 FROM ({KEPT_RAW})""",
 })
 
@@ -842,3 +842,17 @@ FROM ev JOIN caps c ON c.instance = ev.instance AND c.snap_id = ev.snap_id"""
 
 QUERIES["snapshot_between"] = (f"SELECT * FROM ({SERVER_SNAPSHOT}) WHERE snap_ts >= TIMESTAMP "
                                "'2026-10-01 00:00:00' AND snap_ts < TIMESTAMP '2026-10-15 00:00:00'")
+
+
+QUERIES["unaudited_changes"] = f"""
+WITH {RUNS}, {INGESTED},
+c AS (SELECT * FROM ({RUN_COUNTS}) WHERE server_changes + database_changes > 0),
+e AS (SELECT instance, run_id, count(*) AS n FROM ingested i
+      WHERE EXISTS (SELECT 1 FROM audit_actions a WHERE rtrim(a.action_id) = rtrim(i.action_id)
+                    AND a.containing_group_name IN (SELECT DISTINCT action_group FROM (
+{POLICY_VALUES.split('tiers AS (')[0].rstrip().rstrip(',').replace('policy(tier, scope, action_group) AS (', '', 1)[:-1]}
+                    ) g(tier, scope, action_group)))
+      GROUP BY ALL)
+SELECT c.instance, c.run_id, c.as_of, c.server_changes, c.database_changes,
+       coalesce(e.n, 0) AS change_events, coalesce(e.n, 0) = 0 AS unaudited
+FROM c LEFT JOIN e USING (instance, run_id)"""
