@@ -1,8 +1,11 @@
 """Audit-log ingestion: decode codes, drop noise and allow-listed statements, shift time.
 
-The action and class dictionaries and the allow-list are fixed-size tables
-shared by the fleet, so they are broadcast; the event log itself is only ever
-scanned, filtered and equi-joined against them, never shuffled for these steps.
+The action and class dictionaries and the allow-list are small tables shared
+by the fleet. They carry no broadcast hint: the planner broadcasts each one
+while its size stays under the session's broadcast limit (see
+``grantwatch.session``), so the event log is only scanned, filtered and
+equi-joined against them; an allow-list that outgrew the limit would be
+shuffle-joined instead of being shipped to every task.
 
 Kept events follow the stored history's rules:
 
@@ -48,9 +51,9 @@ def decode_audit_events(events: DataFrame, actions: DataFrame, classes: DataFram
 
     ``extra`` names further source columns to carry along (such as the action code).
     """
-    acts = F.broadcast(action_dictionary(actions).select(
-        fold("action_id").alias("_a_key"), F.col("name").alias("action_name")))
-    cls = F.broadcast(classes.select(fold("class_type").alias("_c_key"), "class_type_desc"))
+    acts = action_dictionary(actions).select(
+        fold("action_id").alias("_a_key"), F.col("name").alias("action_name"))
+    cls = classes.select(fold("class_type").alias("_c_key"), "class_type_desc")
     out = (events.withColumn("_a", fold("action_id")).withColumn("_c", fold("class_type"))
            .join(acts, F.col("_a") == F.col("_a_key"), "left")
            .join(cls, F.col("_c") == F.col("_c_key"), "left"))
@@ -80,7 +83,7 @@ def suppress_exceptions(events: DataFrame, exceptions: DataFrame,
                         statement_col: str = "statement") -> DataFrame:
     """Drop allow-listed events with NOT IN semantics (see the module notes)."""
     joined = (events.withColumn("_x_principal", fold(principal_col))
-              .join(F.broadcast(allow_list(exceptions)),
+              .join(allow_list(exceptions),
                     F.col("_x_principal") == F.col("_x_key"), "left"))
     stmt = F.col(statement_col)
     listed = F.array_contains(F.col("_x_texts"), fold(strip_line_breaks(stmt)))

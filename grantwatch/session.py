@@ -13,13 +13,22 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The most a join side may measure to be broadcast. Jobs put no broadcast hints
+# on their lookup tables: the planner broadcasts a side whose estimated size
+# (file statistics) or, under adaptive execution, measured shuffle size is
+# below this limit, and uses a shuffle join for anything larger.
+BROADCAST_LIMIT = "32MB"
+
 # Settings the jobs rely on: UTC session time, adaptive execution with skew
-# handling, dynamic partition overwrite, and Arrow when results go to pandas.
+# handling, the broadcast limit, dynamic partition overwrite, and Arrow when
+# results go to pandas.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": BROADCAST_LIMIT,
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": BROADCAST_LIMIT,
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
