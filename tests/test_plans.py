@@ -24,3 +24,29 @@ def test_plan_stays_distributed(spark, data_root, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for word in BANNED:
         assert word not in plan, f"{name} plans {word}"
+
+
+# Jobs whose only joins are against the small lookup tables (dictionaries,
+# allow-list, capture policy, instance tiers): with no broadcast hints, the
+# session's broadcast limit must still pick broadcast joins, so the event log
+# is never shuffled to meet them.
+LOOKUP_JOINS = ("decode_audit_events", "filter_audit_noise", "suppress_exceptions",
+                "ingest_audit_batch", "apply_capture_policy", "capture_policy_coverage")
+
+
+@pytest.mark.parametrize("name", LOOKUP_JOINS)
+def test_lookup_joins_are_broadcast(spark, data_root, name):
+    df = getattr(jobs, name)(spark, f"{data_root}/sf0.01")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    for word in ("SortMergeJoin", "ShuffledHashJoin"):
+        assert word not in plan, f"{name} plans {word}"
+
+
+def test_capture_policy_size_is_known(spark):
+    from grantwatch.operators.policy import capture_policy, policy_rows
+
+    policy = capture_policy(spark)
+    size = policy._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(str(size)) < 1024 * 1024
+    assert sorted(policy.collect()) == sorted(policy_rows())
