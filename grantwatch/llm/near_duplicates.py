@@ -35,9 +35,9 @@ from grantwatch.llm.words import Words, distinct_per_text, hash_shingles, hash_w
 BANDS, BAND_SIZE = 32, 5
 REGISTERS = BANDS * BAND_SIZE
 SCALE = 1.1  # ratio of neighbouring register values
-# Estimates of a true similarity s scatter by about 0.03; pairs estimated this
+# Estimates of a similarity of 0.8 scatter by about 0.03; pairs estimated this
 # far below the threshold are not compared in full.
-ESTIMATE_MARGIN = 0.15
+ESTIMATE_MARGIN = 0.12
 
 _draw = np.random.default_rng(160)
 _FLIPS = _draw.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
@@ -143,17 +143,28 @@ def _side(table: DataFrame, name: str) -> DataFrame:
 def _verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs (a, b) whose full sets reach the similarity."""
     sketches = classes.select("set_id", "registers", "n_shingles")
-    likely = (pairs.join(_side(sketches, "a"), "a").join(_side(sketches, "b"), "b")
-              .filter(F.least("n_shingles_a", "n_shingles_b") * 100
-                      >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
-              .filter(_estimate("registers_a", "registers_b", "n_shingles_a", "n_shingles_b")
-                      >= percent / 100 - ESTIMATE_MARGIN).select("a", "b"))
-    both = likely.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")
+    likely = stored(
+        pairs.join(_side(sketches, "a"), "a").join(_side(sketches, "b"), "b")
+        .filter(F.least("n_shingles_a", "n_shingles_b") * 100
+                >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
+        .filter(_estimate("registers_a", "registers_b", "n_shingles_a", "n_shingles_b")
+                >= percent / 100 - ESTIMATE_MARGIN).select("a", "b"), "likely")
+    wanted = small_side(likely)  # so that only the sets of these pairs are shuffled
+    both = _side(sets, "a").join(wanted, "a").join(_side(sets, "b").join(wanted, "b"), ["a", "b"])
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
     return both.filter(common * 100 >= union * percent).select("a", "b")
 
 
+def _centres(known: DataFrame, turn: int) -> DataFrame:
+    """(bucket, centre, component): a member of the bucket's largest component, another each turn."""
+    parts = known.groupBy("bucket", "component").agg(
+        F.count("*").alias("n"), F.min_by("set_id", F.xxhash64("set_id", F.lit(turn))).alias("centre"))
+    return parts.groupBy("bucket").agg(F.max_by(
+        F.struct("centre", "component"), F.struct("n", "component")).alias("top")).select(
+            "bucket", "top.centre", F.col("top.component").alias("centre_component"))
+
+
 def _link_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, component) of all classes that are linked with another one."""
     members = stored(_buckets(classes), "buckets")
@@ -164,22 +175,22 @@ def _link_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int)
         F.col("doc_id").eqNullSafe(F.col("_wanted")), "left_semi")
     sets = stored(_shingle_sets(texts, size, True).filter("set_id is not null")
                   .select("set_id", "shingles"), "sets")
-    first = classes.select("set_id", "first_doc")
     links, labels, turn = None, None, 0
     while True:
-        known = members
         if labels is None:
-            known = known.join(first, "set_id").withColumn("component", F.col("set_id"))
-            order = F.struct(F.col("first_doc"), F.col("set_id"))
+            known = members.join(classes.select("set_id", "first_doc"), "set_id") \
+                .withColumn("component", F.col("set_id"))
+            # Copies mostly resemble the original more than each other, and it mostly comes first.
+            centres = known.groupBy("bucket").agg(
+                F.min_by("set_id", F.struct("first_doc", "set_id")).alias("centre")) \
+                .withColumn("centre_component", F.col("centre"))
         else:
-            known = known.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left") \
+            known = members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left") \
                 .withColumn("component", F.coalesce("component", "set_id"))
-            order = F.xxhash64("set_id", F.lit(turn))
-        centres = known.groupBy("bucket").agg(
-            F.min_by(F.struct("set_id", "component"), order).alias("centre"))
+            centres = _centres(known, turn)
         pairs = (known.join(centres, "bucket")
-                 .filter(F.col("component") != F.col("centre.component"))
-                 .select(F.col("centre.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
+                 .filter(F.col("component") != F.col("centre_component"))
+                 .select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct())
         found = stored(_verified(pairs, classes, sets, percent), "links")
         if found.isEmpty():
             break
