@@ -61,7 +61,7 @@ def like_to_regex(pattern: str, escape: str | None = None) -> str:
         else:
             out.append(_regex_literal(ch))
         i += 1
-    out.append("$")
+    out.append(r"\z")
     return "".join(out)
 
 
@@ -83,7 +83,7 @@ def glob_to_regex(pattern: str) -> str:
             out.append(".")
         else:
             out.append(_regex_literal(ch))
-    out.append("$")
+    out.append(r"\z")
     return "".join(out)
 
 

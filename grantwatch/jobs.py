@@ -42,35 +42,35 @@ DATABASE_CHANGE_COLUMNS = ("instance", "permission_change", "discovered_ts", "sn
 
 # ------------------------------------------------------------------ shared inputs
 
-def server_captures(t: Tables) -> DataFrame:
-    return cap.capture_numbers(t.server_principals)
+def captures(t: Tables) -> DataFrame:
+    """The numbered captures of both catalog levels."""
+    return cap.capture_numbers(t.server_principals, t.database_principals)
 
 
-def database_captures(t: Tables) -> DataFrame:
-    return cap.capture_numbers(t.database_principals)
-
-
-def server_snapshots(t: Tables, login: str = "%") -> DataFrame:
+def server_snapshots(t: Tables, login: str = "%", of: DataFrame | None = None) -> DataFrame:
+    """Server snapshots of all captures, or only of the captures ``of``."""
     return gr.server_snapshot(t.server_principals, t.server_role_members, t.server_permissions,
-                              t.logins, server_captures(t), login)
+                              t.logins, captures(t) if of is None else of, login)
 
 
-def database_snapshots(t: Tables) -> DataFrame:
+def database_snapshots(t: Tables, of: DataFrame | None = None) -> DataFrame:
+    """Database snapshots of all captures, or only of the captures ``of``."""
     return gr.database_snapshot(t.database_principals, t.database_role_members,
-                                t.database_permissions, t.logins, database_captures(t))
+                                t.database_permissions, t.logins,
+                                captures(t) if of is None else of)
 
 
 def server_change_rows_for(t: Tables, which: str, null_safe: bool = False) -> DataFrame:
-    caps = server_captures(t)
+    caps = captures(t)
     pairs = cap.capture_pairs(caps, which)
-    return df_diff.snapshot_changes(server_snapshots(t), pairs, SERVER_DIFF_KEYS,
+    return df_diff.snapshot_changes(server_snapshots(t, of=cap.paired(caps, pairs)), pairs, SERVER_DIFF_KEYS,
                                     SERVER_TEXT_COLUMNS, null_safe)
 
 
 def database_change_rows_for(t: Tables, which: str) -> DataFrame:
-    caps = database_captures(t)
+    caps = captures(t)
     pairs = cap.capture_pairs(caps, which)
-    return df_diff.snapshot_changes(database_snapshots(t), pairs, DATABASE_DIFF_KEYS,
+    return df_diff.snapshot_changes(database_snapshots(t, cap.paired(caps, pairs)), pairs, DATABASE_DIFF_KEYS,
                                     DATABASE_TEXT_COLUMNS)
 
 
@@ -89,25 +89,25 @@ def database_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def server_role_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return gr.server_role_grants(t.server_principals, t.server_role_members, t.logins,
-                                 server_captures(t))
+                                 captures(t))
 
 
 def server_direct_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return gr.server_direct_grants(t.server_principals, t.server_permissions, t.logins,
-                                   server_captures(t))
+                                   captures(t))
 
 
 def database_role_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return gr.database_role_grants(t.database_principals, t.database_role_members, t.logins,
-                                   database_captures(t))
+                                   captures(t))
 
 
 def database_direct_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return gr.database_direct_grants(t.database_principals, t.database_permissions, t.logins,
-                                     database_captures(t))
+                                     captures(t))
 
 
 def resolve_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def filter_database_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Database grants of application logins in history databases."""
     t = Tables(spark, tables_dir)
     rows = gr.database_grant_rows(t.database_principals, t.database_role_members,
-                                  t.database_permissions, t.logins, database_captures(t))
+                                  t.database_permissions, t.logins, captures(t))
     login, database = DATABASE_SCOPE_EXAMPLE
     rows = gr.filter_database_scope(rows, login, database, escape="\\")
     rows = gr.fill_missing(rows).filter(F.col("principal_name").isNotNull()).distinct()
@@ -146,7 +146,7 @@ def filter_database_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     rows = gr.database_grant_rows(t.database_principals, t.database_role_members,
-                                  t.database_permissions, t.logins, database_captures(t))
+                                  t.database_permissions, t.logins, captures(t))
     return gr.fill_missing(rows).select("instance", "snap_id", *DATABASE_GRANT_COLUMNS)
 
 
@@ -156,7 +156,7 @@ def _append_change_log(spark: SparkSession, rows: DataFrame, name: str) -> DataF
     """Append change rows to a change log partitioned by run and read the log back."""
     path = scratch_path(spark, name)
     store_ops.append_history(rows, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def server_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,8 +190,9 @@ def snapshot_diff_null_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unchanged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    pairs = cap.capture_pairs(server_captures(t), "latest")
-    rows = df_diff.unchanged_rows(server_snapshots(t), pairs, SERVER_DIFF_KEYS,
+    caps = captures(t)
+    pairs = cap.capture_pairs(caps, "latest")
+    rows = df_diff.unchanged_rows(server_snapshots(t, of=cap.paired(caps, pairs)), pairs, SERVER_DIFF_KEYS,
                                   SERVER_TEXT_COLUMNS)
     return rows.select("instance", "side", "snap_id", *SERVER_GRANT_COLUMNS)
 
@@ -215,7 +216,7 @@ def next_snapshot_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    caps = server_captures(Tables(spark, tables_dir))
+    caps = captures(Tables(spark, tables_dir))
     last = caps.groupBy("instance").agg(F.max("snap_id").alias("last_snap_id"))
     return last.select("instance", "last_snap_id",
                        (F.col("last_snap_id") - 1).cast("int").alias("prev_snap_id"),
@@ -301,7 +302,7 @@ def snapshot_between(spark: SparkSession, tables_dir: str) -> DataFrame:
         return store_ops.history_between(df, "captured_at", lo, hi)
 
     return gr.server_snapshot(in_range(t.server_principals), in_range(t.server_role_members),
-                              in_range(t.server_permissions), t.logins, server_captures(t))
+                              in_range(t.server_permissions), t.logins, captures(t))
 
 
 def statement_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,23 +358,22 @@ def capture_policy_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_audit_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rule failures per instance; failing rows are written to a quarantine table first."""
+    """Rule failures per instance; valid rows and quarantined rows are stored first."""
     t = Tables(spark, tables_dir)
     valid, quarantine = val.validate_audit_input(t.audit_events)
+    valid.write.parquet(scratch_path(spark, "audit-valid"))
     path = scratch_path(spark, "audit-quarantine")
     quarantine.write.mode("overwrite").parquet(path)
-    return val.quarantine_summary(spark.read.parquet(path))
+    return val.quarantine_summary(spark.read.schema(quarantine.schema).parquet(path))
 
 
 def check_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    caps = server_captures(t)
     server = server_snapshots(t)
     db_rows = gr.database_grant_rows(t.database_principals, t.database_role_members,
-                                     t.database_permissions, t.logins, database_captures(t))
+                                     t.database_permissions, t.logins, captures(t))
     database = gr.finish_database_snapshot(db_rows, drop_missing=False)
     history = kept_audit_events(t).withColumn("snap_id", F.lit(None).cast("int"))
-    del caps
     return val.check_contract({"server_grants": server, "database_grants": database,
                                "audit_history": history})
 
@@ -407,7 +407,7 @@ def deny_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def grant_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fnd.grant_timeline(server_snapshots(t), server_captures(t))
+    return fnd.grant_timeline(server_snapshots(t), captures(t))
 
 
 def nested_role_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -430,7 +430,7 @@ def effective_database_permissions(spark: SparkSession, tables_dir: str) -> Data
 
 def stamp_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    caps = server_captures(t)
+    caps = captures(t)
     placed = cap.place_in_captures(t.audit_events.select("server_instance_name", "event_time"),
                                    caps, "server_instance_name", "event_time")
     counts = (placed.filter(F.col("snap_id").isNotNull())
@@ -604,7 +604,7 @@ def login_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per server login, the captures where it appeared, vanished, was disabled or enabled,
     re-created, modified or renamed."""
     t = Tables(spark, tables_dir)
-    return fnd.login_lifecycle(t.server_principals, server_captures(t))
+    return fnd.login_lifecycle(t.server_principals, captures(t))
 
 
 def unaudited_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,6 +59,13 @@ def capture_pairs(captures: DataFrame, which: str = "consecutive") -> DataFrame:
     return pairs.withColumn("run_id", F.col("last_snap_id"))
 
 
+def paired(captures: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The captures that take part in a comparison, so that only their rows are read on."""
+    sides = pairs.select("instance", F.explode(F.array("last_snap_id", "prev_snap_id"))
+                         .alias("snap_id"))
+    return captures.join(sides, ["instance", "snap_id"], "left_semi")
+
+
 def capture_intervals(captures: DataFrame, time_col: str = "captured_at") -> DataFrame:
     """Each capture's interval (previous capture, this capture], exploded into day buckets.
 

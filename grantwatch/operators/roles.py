@@ -18,28 +18,29 @@ SCOPE = ("instance", "captured_at", "database_name")
 ROLE_TYPES = ("DATABASE_ROLE", "APPLICATION_ROLE")
 
 
-def role_closure(members: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Every (member, role) pair reachable by one or more edges, with the shortest depth."""
-    spark = members.sparkSession
-    checkpoint_root(spark)
-    edges = members.select(*SCOPE, "member_principal_id", "role_principal_id").distinct()
-    edges = edges.checkpoint()
-    reached = edges.withColumn("depth", F.lit(1))
-    frontier = reached
-    for depth in range(2, max_rounds + 2):
-        step = (frontier.select(*SCOPE, "member_principal_id",
-                                F.col("role_principal_id").alias("_via"))
+def role_closure(members: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """Every (member, role) pair reachable by one or more edges, with the shortest depth.
+
+    ``start`` (scope and ``member_principal_id``) restricts the members that are followed.
+    Chains may have any length: each round must reach new pairs, so the walk ends.
+    """
+    checkpoint_root(members.sparkSession)
+    edges = members.select(*SCOPE, "member_principal_id",
+                           "role_principal_id").distinct().checkpoint()
+    pair = [*SCOPE, "member_principal_id", "role_principal_id"]
+    fresh = edges if start is None else edges.join(start, [*SCOPE, "member_principal_id"],
+                                                   "left_semi")
+    reached, depth = fresh.withColumn("depth", F.lit(1)), 1
+    while True:
+        depth += 1
+        step = (fresh.select(*SCOPE, "member_principal_id",
+                             F.col("role_principal_id").alias("_via"))
                 .join(edges.withColumnRenamed("member_principal_id", "_via"), [*SCOPE, "_via"])
-                .select(*SCOPE, "member_principal_id", "role_principal_id").distinct())
-        fresh = step.join(reached, [*SCOPE, "member_principal_id", "role_principal_id"],
-                          "left_anti").withColumn("depth", F.lit(depth)).checkpoint()
+                .select(*pair).distinct())
+        fresh = step.join(reached, pair, "left_anti").checkpoint()
         if fresh.isEmpty():
-            break
-        reached = reached.unionByName(fresh).checkpoint()
-        frontier = fresh
-    else:
-        raise RuntimeError(f"role chains longer than {max_rounds} memberships")
-    return reached.withColumn("depth", F.col("depth").cast("int"))
+            return reached
+        reached = reached.unionByName(fresh.withColumn("depth", F.lit(depth)))
 
 
 def effective_permissions(principals: DataFrame, members: DataFrame,
@@ -47,12 +48,11 @@ def effective_permissions(principals: DataFrame, members: DataFrame,
     """DATABASE-class permissions each user holds directly (depth 0) or via any role chain."""
     users = principals.filter(~F.col("type_desc").isin(*ROLE_TYPES)).select(
         *SCOPE, F.col("principal_id").alias("member_principal_id"), F.col("name").alias("user"))
-    closure = role_closure(members)
+    closure = role_closure(members, users)
     reach = (users.select(*SCOPE, "member_principal_id",
                           F.col("member_principal_id").alias("role_principal_id"),
                           F.lit(0).alias("depth"))
-             .unionByName(closure.join(users.select(*SCOPE, "member_principal_id"),
-                                       [*SCOPE, "member_principal_id"], "left_semi")))
+             .unionByName(closure))
     names = principals.select(*SCOPE, F.col("principal_id").alias("role_principal_id"),
                               F.col("name").alias("_grantee_name"))
     perms = (permissions.filter(F.col("class_desc") == "DATABASE")

@@ -7,8 +7,7 @@ the instance's cursor up to as_of. The cursor of run r is the greatest event
 time ingested by earlier runs, so run r ingests exactly the kept events whose
 source time falls after the previous capture (or after the stored cursor for
 the first pending run) and at or before its own capture. Placing every event
-in its run is an equi-join on the instance plus an array search over that
-instance's captures; nothing loops over runs.
+in its run is a bucketed range join on (instance, day); nothing loops over runs.
 
 ``RunSeries`` exposes each product as a lazy DataFrame; ``grantwatch.plans.run``
 stores them.
@@ -79,7 +78,8 @@ class RunSeries:
         """Capture numbers, materialised once (instances x captures rows) and reused by every
         step, instead of re-deriving them from the principals extract at each use."""
         checkpoint_root(self.t.spark)
-        return cap.capture_numbers(self.t.server_principals).checkpoint()
+        return cap.capture_numbers(self.t.server_principals,
+                                   self.t.database_principals).checkpoint()
 
     @cached_property
     def runs(self) -> DataFrame:

@@ -1,22 +1,28 @@
-"""The history store: Parquet tables partitioned by run, plus a commit ledger.
+"""The history store: Parquet tables partitioned by run and batch, plus a commit ledger.
 
-Parquet has no cross-table transactions, so a run writes each history table's
-``run_id`` partitions with dynamic partition overwrite (a retried run replaces
-its own partial rows and touches no other run), and then appends its rows to
-the ``runs`` ledger. Readers only see runs that have a ledger row.
+Parquet has no cross-table transactions, and all instances share a run's folder. So
+nothing that is stored is ever overwritten: every call of the run appends its rows under
+a new ``batch_id``, and then its rows in the ``runs`` ledger. The newest ledger row of an
+(instance, run) names its valid batch, and readers see only that one. Rows of a batch
+that was not committed stay invisible.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantwatch.functions.time import ts_literal
+from grantwatch.schemas import STORED_SCHEMAS
 
 HISTORY_TABLES = ("server_grants", "database_grants", "audit_history", "server_change_log",
                   "database_change_log")
 LEDGER = "runs"
 OUTBOX = "outbox"
+WRITERS_PER_RUN = 16
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -37,6 +43,8 @@ class HistoryStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        # Sorts by time, so that the newest commit of a run is its largest batch.
+        self.batch_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -45,29 +53,36 @@ class HistoryStore:
         return path_exists(self.spark, self.path(table))
 
     def write(self, df: DataFrame, table: str) -> None:
-        append_history(df, self.path(table))
+        """Append rows under this store's batch; each run's rows go to few files."""
+        (df.select(*[c for c in df.columns if c != "batch_id"], F.lit(self.batch_id).alias("batch_id"))
+         .repartition("run_id", F.pmod(F.xxhash64("instance"), F.lit(WRITERS_PER_RUN)))
+         .write.mode("append").partitionBy("run_id", "batch_id").parquet(self.path(table)))
 
     def ledger(self) -> DataFrame | None:
-        if not self.exists(LEDGER):
+        """The valid ledger row of every committed (instance, run)."""
+        rows = self.read_raw(LEDGER)
+        if rows is None:
             return None
-        return self.spark.read.parquet(self.path(LEDGER))
+        newest = rows.groupBy("instance", "run_id").agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(newest, ["instance", "run_id", "batch_id"], "left_semi")
 
     def read_raw(self, table: str) -> DataFrame | None:
+        """All batches, committed or not; a table without rows is empty."""
         if not self.exists(table):
             return None
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.schema(STORED_SCHEMAS[table]).parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame | None:
-        """Committed rows only: partitions of runs without a ledger row stay invisible."""
+        """Committed rows only."""
         raw, ledger = self.read_raw(table), self.ledger()
         if raw is None or ledger is None:
             return None
-        return raw.join(ledger.select("instance", "run_id").distinct(),
-                        ["instance", "run_id"], "left_semi")
+        return raw.join(ledger.select("instance", "run_id", "batch_id"),
+                        ["instance", "run_id", "batch_id"], "left_semi")
 
     def commit(self, ledger_rows: DataFrame) -> None:
-        """Write the ledger rows of the runs just stored; this is the commit point."""
-        append_history(ledger_rows, self.path(LEDGER))
+        """Append the ledger rows of the runs just stored; this is the commit point."""
+        self.write(ledger_rows, LEDGER)
 
     def row_counts(self) -> DataFrame:
         """Committed rows per (table, instance, run_id) across the history tables."""

@@ -98,3 +98,28 @@ HISTORY_RULES: dict[str, dict[str, object]] = {
                        "additional_information": 4000},
     },
 }
+
+# Columns of the stored history tables. Each also has the batch that wrote the row.
+_SERVER_GRANT = ("login_name string, login_type string, is_disabled boolean, "
+                 "permission_name string, permission_type string, create_date timestamp_ntz, "
+                 "modify_date timestamp_ntz")
+_DATABASE_GRANT = ", ".join(f"{c} string" for c in DATABASE_GRANT_COLUMNS)
+_CHANGE = ("permission_change string, discovered_ts timestamp_ntz, snap_ts timestamp_ntz, "
+           "snap_id int")
+_ROW = "instance string, run_id int, batch_id string, id bigint"
+STORED_SCHEMAS = {
+    "server_grants": f"{_ROW}, snap_id int, snap_ts timestamp_ntz, {_SERVER_GRANT}",
+    "database_grants": f"{_ROW}, snap_id int, snap_ts timestamp_ntz, {_DATABASE_GRANT}",
+    "server_change_log": f"{_ROW}, {_CHANGE}, {_SERVER_GRANT}",
+    "database_change_log": f"{_ROW}, {_CHANGE}, {_DATABASE_GRANT}",
+    "audit_history": (
+        f"{_ROW}, snap_id int, event_time timestamp_ntz, action_name string, succeeded boolean, "
+        "is_column_permission boolean, session_id smallint, class_type_desc string, "
+        + ", ".join(f"{c} string" for c in AUDIT_NAME_COLUMNS)
+        + ", statement string, additional_information string"),
+    "runs": ("instance string, run_id int, batch_id string, snap_id int, as_of timestamp_ntz, "
+             "comparable boolean, server_changes bigint, database_changes bigint, "
+             "audit_events bigint, login_pattern string, database_pattern string"),
+    "outbox": ("instance string, run_id int, batch_id string, recipients string, subject string, "
+               "body_format string, body string"),
+}
