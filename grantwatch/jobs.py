@@ -611,5 +611,4 @@ def unaudited_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs whose permissions changed, with the number of captured security-change events;
     runs with none are gaps in the audit trail."""
     s = _series(spark, tables_dir)
-    groups = sorted({g for _, _, g in pol.policy_rows()})
-    return fnd.unaudited_changes(s.counts, s.ingested_events, s.t.audit_actions, groups)
+    return fnd.unaudited_changes(s.counts, s.t.audit_events, s.captures, s.t.audit_actions)

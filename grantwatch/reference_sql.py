@@ -778,12 +778,18 @@ FROM m WHERE depth = md GROUP BY instance, database_name, "user", permission_nam
 
 QUERIES.update({
     "privileged_logins": """
-WITH latest AS (SELECT * FROM server_principals p WHERE captured_at =
+WITH RECURSIVE latest AS (SELECT * FROM server_principals p WHERE captured_at =
                   (SELECT max(captured_at) FROM server_principals m WHERE m.instance = p.instance)),
-lg AS (SELECT * FROM latest WHERE type_desc <> 'SERVER_ROLE')
+lg AS (SELECT * FROM latest WHERE type_desc <> 'SERVER_ROLE'),
+edges AS (SELECT DISTINCT instance, captured_at, member_principal_id, role_principal_id
+          FROM server_role_members),
+chains AS (SELECT * FROM edges UNION
+           SELECT c.instance, c.captured_at, c.member_principal_id, e.role_principal_id
+           FROM chains c JOIN edges e ON e.instance = c.instance AND e.captured_at = c.captured_at
+            AND e.member_principal_id = c.role_principal_id)
 SELECT DISTINCT l.instance, l.name AS login, l.type_desc AS login_type, l.is_disabled,
        r.name AS privilege, 'role' AS via
-FROM server_role_members m
+FROM chains m
 JOIN latest r ON r.instance = m.instance AND r.captured_at = m.captured_at
      AND r.principal_id = m.role_principal_id
 JOIN lg l ON l.instance = m.instance AND l.captured_at = m.captured_at
@@ -847,11 +853,14 @@ QUERIES["snapshot_between"] = (f"SELECT * FROM ({SERVER_SNAPSHOT}) WHERE snap_ts
 QUERIES["unaudited_changes"] = f"""
 WITH {RUNS}, {INGESTED},
 c AS (SELECT * FROM ({RUN_COUNTS}) WHERE server_changes + database_changes > 0),
-e AS (SELECT instance, run_id, count(*) AS n FROM ingested i
-      WHERE EXISTS (SELECT 1 FROM audit_actions a WHERE rtrim(a.action_id) = rtrim(i.action_id)
-                    AND a.containing_group_name IN (SELECT DISTINCT action_group FROM (
-{POLICY_VALUES.split('tiers AS (')[0].rstrip().rstrip(',').replace('policy(tier, scope, action_group) AS (', '', 1)[:-1]}
-                    ) g(tier, scope, action_group)))
+e AS (SELECT r.instance, r.run_id, count(*) AS n FROM audit_events x
+      JOIN runs r ON r.instance = x.server_instance_name AND x.event_time <= r.as_of
+       AND NOT EXISTS (SELECT 1 FROM runs b WHERE b.instance = r.instance AND b.as_of < r.as_of
+                       AND x.event_time <= b.as_of)
+      WHERE x.succeeded AND x.sequence_number = 1
+        AND rtrim(x.action_id) IN (SELECT rtrim(action_id) FROM audit_actions
+          WHERE regexp_matches(containing_group_name,
+                '(OWNERSHIP|PERMISSION|PRINCIPAL|ROLE_MEMBER)_CHANGE_GROUP$'))
       GROUP BY ALL)
 SELECT c.instance, c.run_id, c.as_of, c.server_changes, c.database_changes,
        coalesce(e.n, 0) AS change_events, coalesce(e.n, 0) = 0 AS unaudited

@@ -92,3 +92,22 @@ def test_no_outbox_row_for_quiet_runs_or_empty_recipients(spark):
         "instance string, run_id int, subject string, body string")
     out = rep.report_outbox(reports, counts, instances).collect()
     assert [(r.instance, r.recipients, r.body_format) for r in out] == [("d", "x@y; z@y", "HTML")]
+
+
+def test_password_changes_do_not_explain_changed_permissions(spark):
+    """A run whose only event changes a password is a gap; one with a GRANT event is not."""
+    from grantwatch.operators.findings import unaudited_changes
+
+    captures = spark.sql("""select 'i' instance, id snap_id, captured_at from values
+        (1, timestamp_ntz'2026-09-06'), (2, timestamp_ntz'2026-09-13'),
+        (3, timestamp_ntz'2026-09-20') t(id, captured_at)""")
+    counts = captures.selectExpr("instance", "snap_id run_id", "captured_at as_of",
+                                 "1 server_changes", "0 database_changes").filter("run_id > 1")
+    events = spark.sql("""select 'i' server_instance_name, event_time, action_id, ok succeeded,
+        1 sequence_number from values (timestamp_ntz'2026-09-08', 'PWC ', true),
+        (timestamp_ntz'2026-09-09', 'G   ', false), (timestamp_ntz'2026-09-15', 'G   ', true)
+        t(event_time, action_id, ok)""")
+    actions = spark.sql("""select * from values ('PWC', 'LOGIN_CHANGE_PASSWORD_GROUP'),
+        ('G', 'SERVER_PERMISSION_CHANGE_GROUP') t(action_id, containing_group_name)""")
+    rows = unaudited_changes(counts, events, captures, actions).collect()
+    assert {(r.run_id, r.unaudited) for r in rows} == {(2, True), (3, False)}
