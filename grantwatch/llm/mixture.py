@@ -56,12 +56,31 @@ def rake(totals: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9,
     return np.divide(fitted, totals, out=np.zeros_like(fitted), where=totals > 0) * totals.sum()
 
 
-def sampling_probabilities(docs: DataFrame, targets: Targets, tokens: Column) -> DataFrame:
+def probabilities(totals: np.ndarray, factors: np.ndarray, share: float) -> np.ndarray:
+    """Scale factors to probabilities that keep ``share`` of all tokens; no cell exceeds 1.
+
+    A cell that cannot supply its part is taken whole, and the others are scaled up for it.
+    """
+    low, high = 0.0, 1.0
+    wanted = share * totals[factors > 0].sum()
+    while (totals * np.minimum(1, high * factors)).sum() < wanted * (1 - 1e-9):
+        high *= 2
+    for _ in range(60):
+        scale = (low + high) / 2
+        if (totals * np.minimum(1, scale * factors)).sum() < wanted:
+            low = scale
+        else:
+            high = scale
+    return np.minimum(1, high * factors)
+
+
+def sampling_probabilities(docs: DataFrame, targets: Targets, tokens: Column,
+                           share: float) -> DataFrame:
     """Append ``_tokens`` and ``_probability`` to every row.
 
     ``targets`` names a column for each marginal, and shares for some of its values. All other values, NULL included,
     form one class with the remaining share. So the table of cells is as large as ``targets``
-    allows, whatever the data holds. The factors are scaled so that the largest probability is 1.
+    allows, whatever the data holds. ``share`` of all tokens is expected to be drawn.
     """
     classes = {column: [*shares, OTHER] for column, shares in targets.items()}
     place = [F.coalesce(F.array_position(F.array(*map(F.lit, shares)), F.col(column)) - 1, F.lit(-1))
@@ -76,12 +95,12 @@ def sampling_probabilities(docs: DataFrame, targets: Targets, tokens: Column) ->
         totals.flat[row["_cell"]] = row["n"] or 0
     factors = rake(totals, [np.array([*shares.values(), max(0.0, 1 - sum(shares.values()))])
                             for shares in targets.values()])
-    chances = (factors / factors.max()).ravel().tolist()
+    chances = probabilities(totals, factors, share).ravel().tolist()
     return placed.withColumn("_probability", F.get(F.array(*map(F.lit, chances)), F.col("_cell"))) \
         .drop("_cell")
 
 
-def sample_mixture(docs: DataFrame, targets: Targets, seed: int = 11) -> DataFrame:
+def sample_mixture(docs: DataFrame, targets: Targets, share: float = 0.5, seed: int = 11) -> DataFrame:
     """Draw the documents of a mix; returns ``docs`` columns, ``_tokens`` and ``_probability``.
 
     Tokens are estimated as a quarter of the UTF-8 bytes; NULL and empty texts weigh nothing, but
@@ -93,7 +112,7 @@ def sample_mixture(docs: DataFrame, targets: Targets, seed: int = 11) -> DataFra
     table = docs.withColumn("topic", form_topic(F.col("text"))) if made else docs
     tokens = F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(2.0**53)
-    drawn = sampling_probabilities(table, targets, tokens).filter(draw < F.col("_probability"))
+    drawn = sampling_probabilities(table, targets, tokens, share).filter(draw < F.col("_probability"))
     return drawn.drop("topic") if made else drawn
 
 
