@@ -101,7 +101,7 @@ def hash_shingles(words: Words, size: int) -> Words:
     room = np.repeat(words.bounds[1:], counts) - np.arange(len(words.hashes))
     for k in range(size):
         ahead = np.zeros_like(rolled)
-        ahead[:len(rolled) - k] = words.hashes[k:]
+        ahead[:max(0, len(rolled) - k)] = words.hashes[k:]
         rolled = np.where(room > k, mix(rolled * np.uint64(3) + ahead + np.uint64(k + 1)), rolled)
     keep = room >= size
     short = (counts > 0) & (counts < size)
