@@ -25,8 +25,8 @@ from grantwatch.llm.settings import tokenizer_file, tokenizer_path
 from grantwatch.session import scratch_path
 
 END_ID = 0
-# Bounds of a worker's memory for encoded words: about 120 MB.
-CACHED_WORDS, CACHED_LENGTH = 500_000, 40
+# Bounds of a worker's memory for encoded words: about 300 MB.
+CACHED_WORDS, CACHED_LENGTH = 1_500_000, 40
 ROWS_AT_ONCE = 64
 _BLANKS = re.compile(r"\s\s")
 
@@ -47,6 +47,7 @@ class WordEncoder:
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([_BLANKS.pattern, *special]))
         self.known: dict[str, bytes] = {}
+        self.marks = dict(zip(".,", self._encode([".", ","])))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(found.ids, "<u4").tobytes() for found in
@@ -59,11 +60,16 @@ class WordEncoder:
         if len(self.known) >= CACHED_WORDS:
             self.known.clear()
         known = self.known
-        fresh = list({word for parts in words for word in parts[1:] if word not in known})
-        known.update(zip(fresh, self._encode([" " + word for word in fresh])))
+        fresh = {word for parts in words for word in parts[1:] if word not in known}
+        # A mark after a letter is a unit of its own, so "word," needs no entry but "word".
+        marked = {word for word in fresh if word[-1:] in self.marks and word[-2:-1].isalpha()}
+        fresh = fresh - marked | {word[:-1] for word in marked if word[:-1] not in known}
+        plain = list(fresh)
+        known.update(zip(plain, self._encode([" " + word for word in plain])))
+        known.update({word: known[word[:-1]] + self.marks[word[-1]] for word in marked})
         coded = [head + b"".join(map(known.__getitem__, parts[1:]))
                  for head, parts in zip(heads, words)]
-        for word in fresh:
+        for word in fresh | marked:
             if len(word) > CACHED_LENGTH:
                 del known[word]
         return coded
