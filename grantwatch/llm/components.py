@@ -17,7 +17,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     low = _lowest(both).withColumn("low", F.least("a", "low"))
     return (both.join(low, "a").filter(F.col("b") > F.col("a"))
-            .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+            .select(F.col("b").alias("a"), F.col("low").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ Jaccard similarity, and the register of a union is the larger of the two.
 1. One pass over the texts gives each document's shingle count, sketch and a
    128-bit digest of its set. Documents with equal sets form one class.
 2. Classes that agree in a whole band of registers share a bucket.
-3. Each round compares every class of a bucket with one class of it, the
-   bucket's centre, unless both are connected already: first by the likelihood
-   of their sketches, then exactly on the full sets. Rounds with new centres
-   follow until one finds no new link. So a bucket costs as much as it has members.
-4. Connected classes form a component.
+3. Every class is compared with the oldest class of the bucket that it shares most
+   bands with: first by the likelihood of their sketches, then exactly on the full sets.
+4. Buckets that are not connected as a whole are split by the registers after the
+   band, in several ways, and each part's members are compared with one class of
+   its largest component. So a bucket costs as much as it has members.
+5. Connected classes form a component.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from grantwatch.llm.words import Words, distinct_per_text, hash_shingles, hash_w
 # probability 0.33, so 32 bands miss a pair with probability 0.000003.
 BANDS, BAND_SIZE = 32, 5
 REGISTERS = BANDS * BAND_SIZE
+# Ways to split a bucket, each by so many other registers after the band.
+SPLITS, SPLIT_SIZE = 5, 4
 SCALE = 1.1  # ratio of neighbouring register values
 # Estimates of a similarity of 0.8 scatter by about 0.03; pairs estimated this
 # far below the threshold are not compared in full.
@@ -127,12 +130,17 @@ def _estimate(left: pd.Series, right: pd.Series, n_left: pd.Series,
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """(bucket, set_id) for every band value that at least two classes share."""
-    bands = F.array(*[F.xxhash64(F.lit(band), F.substring("registers", band * BAND_SIZE + 1,
-                                                          BAND_SIZE)) for band in range(BANDS)])
-    members = classes.select("set_id", F.explode(bands).alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    return members.join(shared.select("bucket"), "bucket")
+    """(bucket, set_id, next registers, oldest set_id) for band values that several classes share."""
+    circle = F.concat("registers", "registers")
+    bands = F.array(*[F.struct(
+        F.xxhash64(F.lit(start), F.substring("registers", start + 1, BAND_SIZE)).alias("bucket"),
+        F.substring(circle, start + BAND_SIZE + 1, SPLITS * SPLIT_SIZE).alias("following"))
+        for start in range(0, REGISTERS, BAND_SIZE)])
+    members = classes.select("set_id", "first_doc", F.inline(bands))
+    shared = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min(F.struct("first_doc", "set_id")).alias("oldest")).filter("n > 1")
+    return members.join(shared, "bucket").select(
+        "bucket", "set_id", "following", F.col("oldest.set_id").alias("oldest"))
 
 
 def _side(table: DataFrame, name: str) -> DataFrame:
@@ -156,13 +164,33 @@ def _verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: in
     return both.filter(common * 100 >= union * percent).select("a", "b")
 
 
-def _centres(known: DataFrame, turn: int) -> DataFrame:
-    """(bucket, centre, component): a member of the bucket's largest component, another each turn."""
-    parts = known.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"), F.min_by("set_id", F.xxhash64("set_id", F.lit(turn))).alias("centre"))
-    return parts.groupBy("bucket").agg(F.max_by(
-        F.struct("centre", "component"), F.struct("n", "component")).alias("top")).select(
-            "bucket", "top.centre", F.col("top.component").alias("centre_component"))
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """(a, b): each class b with the oldest class a that it meets in most buckets.
+
+    Copies mostly resemble the original more than each other, and it mostly comes first.
+    """
+    met = members.filter("set_id != oldest").groupBy("set_id", "oldest").count()
+    return met.groupBy(F.col("set_id").alias("b")).agg(
+        F.max_by("oldest", F.struct("count", "oldest")).alias("a")).select("a", "b")
+
+
+def _further_pairs(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """(a, b): members b of split buckets with a member a of the part's largest component."""
+    known = (members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+             .withColumn("component", F.coalesce("component", "set_id")))
+    apart = (known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low != high").select("bucket"))
+    parts = F.array(*[F.xxhash64("bucket", F.lit(way), F.substring(
+        "following", way * SPLIT_SIZE + 1, SPLIT_SIZE)) for way in range(SPLITS)])
+    known = known.join(apart, "bucket").select("set_id", "component", F.explode(parts).alias("part"))
+    groups = known.groupBy("part", "component").agg(
+        F.count("*").alias("n"), F.min_by("set_id", F.xxhash64("set_id", "part")).alias("centre"))
+    centres = groups.groupBy("part").agg(
+        F.count("*").alias("components"),
+        F.max_by(F.struct("centre", "component"), F.struct("n", "component")).alias("top")) \
+        .filter("components > 1").select("part", "top.centre", F.col("top.component").alias("largest"))
+    return (known.join(centres, "part").filter("component != largest")
+            .select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct())
 
 
 def _link_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -175,32 +203,10 @@ def _link_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int)
         F.col("doc_id").eqNullSafe(F.col("_wanted")), "left_semi")
     sets = stored(_shingle_sets(texts, size, True).filter("set_id is not null")
                   .select("set_id", "shingles"), "sets")
-    links, labels, turn = None, None, 0
-    while True:
-        if labels is None:
-            known = members.join(classes.select("set_id", "first_doc"), "set_id") \
-                .withColumn("component", F.col("set_id"))
-            # Copies mostly resemble the original more than each other, and it mostly comes first.
-            centres = known.groupBy("bucket").agg(
-                F.min_by("set_id", F.struct("first_doc", "set_id")).alias("centre")) \
-                .withColumn("centre_component", F.col("centre"))
-        else:
-            known = members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left") \
-                .withColumn("component", F.coalesce("component", "set_id"))
-            centres = _centres(known, turn)
-        pairs = (known.join(centres, "bucket")
-                 .filter(F.col("component") != F.col("centre_component"))
-                 .select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct())
-        found = stored(_verified(pairs, classes, sets, percent), "links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        labels = stored(connected_components(links), "components")
-        turn += 1
-    if labels is None:
-        return classes.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")) \
-            .limit(0)
-    return labels
+    links = stored(_verified(_first_pairs(members), classes, sets, percent), "links")
+    labels = stored(connected_components(links), "components")
+    further = _verified(_further_pairs(members, labels), classes, sets, percent)
+    return stored(connected_components(links.unionByName(stored(further, "links"))), "components")
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5,
