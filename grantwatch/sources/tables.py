@@ -1,8 +1,9 @@
 """Readers for the exported catalog extracts and the audit log.
 
-Every table is read with its declared schema (no inference). Before binding,
-the file's own schema is checked: a missing column or a column of another type
-fails the read instead of silently yielding NULLs.
+Every table is read with its declared schema (no inference). Each read of a Parquet
+extract first checks the file's own schema: a missing column or a column of another
+type fails it instead of silently yielding NULLs. CSV headers must name the declared
+columns in order. A field that JSON rows leave out is NULL.
 """
 
 from __future__ import annotations
@@ -21,13 +22,8 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-_CHECKED: set[tuple[str, str]] = set()
-
-
-def check_declared_schema(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> None:
-    """Compare the file footer's schema with the declared one (reads metadata only, once per path)."""
-    if fmt != "parquet" or (path, name) in _CHECKED:
-        return
+def check_declared_schema(spark: SparkSession, path: str, name: str) -> None:
+    """Compare a Parquet footer's schema with the declared one (reads metadata only)."""
     found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     for field in INPUT_SCHEMAS[name].fields:
         if field.name not in found:
@@ -36,18 +32,18 @@ def check_declared_schema(spark: SparkSession, path: str, name: str, fmt: str =
             raise SchemaMismatch(
                 f"{name}: column {field.name} is {found[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}")
-    _CHECKED.add((path, name))
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet",
                validate: bool = True) -> DataFrame:
     """Read one extract by name from ``base_dir`` with its declared schema."""
     path = table_path(base_dir, name) if fmt == "parquet" else f"{base_dir.rstrip('/')}/{name}"
-    if validate:
-        check_declared_schema(spark, path, name, fmt)
+    if validate and fmt == "parquet":
+        check_declared_schema(spark, path, name)
     reader = spark.read.schema(INPUT_SCHEMAS[name]).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("multiLine", "true")
+        reader = reader.option("header", "true").option("multiLine", "true") \
+            .option("enforceSchema", str(not validate).lower())
     return reader.load(path)
 
 

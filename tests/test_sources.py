@@ -33,3 +33,20 @@ def test_schema_drift_fails_the_read(spark, odd):
     t.instances.withColumn("site", F.lit(1)).write.parquet(f"{root}/instances.parquet")
     with pytest.raises(SchemaMismatch):
         read_table(spark, root, "instances")
+
+
+def test_a_replaced_file_is_checked_again(spark, odd):
+    root = scratch_path(spark, "test-replaced")
+    logins = Tables(spark, odd).logins
+    logins.write.parquet(f"{root}/logins.parquet")
+    read_table(spark, root, "logins")
+    logins.drop("login_name").write.mode("overwrite").parquet(f"{root}/logins.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, root, "logins")
+
+
+def test_csv_header_without_a_declared_column_fails(spark, odd):
+    root = scratch_path(spark, "test-header")
+    Tables(spark, odd).logins.drop("sid").write.option("header", "true").csv(f"{root}/logins")
+    with pytest.raises(Exception, match="CSV header|CSV_HEADER"):
+        read_table(spark, root, "logins", fmt="csv").collect()
