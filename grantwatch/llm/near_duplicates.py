@@ -13,7 +13,10 @@ Jaccard similarity, and the register of a union is the larger of the two.
 4. Buckets that are not connected as a whole are split by the registers after the
    band, in several ways, and each part's members are compared with one class of
    its largest component. So a bucket costs as much as it has members.
-5. Connected classes form a component.
+5. What is still apart is joined exactly. With all shingles in one order, rare ones first,
+   two sets of the wanted similarity share some of their first shingles. Classes of different
+   components that do are compared on their full sets, so no link is left out.
+6. Connected classes form a component.
 """
 
 from __future__ import annotations
@@ -41,6 +44,10 @@ SCALE = 1.1  # ratio of neighbouring register values
 # Estimates of a similarity of 0.8 scatter by about 0.03; pairs estimated this
 # far below the threshold are not compared in full.
 ESTIMATE_MARGIN = 0.12
+# Texts from which the usual shingles are learned. They only decide the order of the
+# shingles, so the sample changes the work and not the result.
+SAMPLED_TEXTS = 4000
+FOLDED_BITS = 512
 
 _draw = np.random.default_rng(160)
 _FLIPS = _draw.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
@@ -151,13 +158,17 @@ def _side(table: DataFrame, name: str) -> DataFrame:
 def _verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs (a, b) whose full sets reach the similarity."""
     sketches = classes.select("set_id", "registers", "n_shingles")
-    likely = stored(
+    return _similar(stored(
         pairs.join(_side(sketches, "a"), "a").join(_side(sketches, "b"), "b")
         .filter(F.least("n_shingles_a", "n_shingles_b") * 100
                 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
         .filter(_estimate("registers_a", "registers_b", "n_shingles_a", "n_shingles_b")
-                >= percent / 100 - ESTIMATE_MARGIN).select("a", "b"), "likely")
-    wanted = small_side(likely)  # so that only the sets of these pairs are shuffled
+                >= percent / 100 - ESTIMATE_MARGIN).select("a", "b"), "likely"), sets, percent)
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Keep the stored pairs (a, b) whose full sets reach the similarity."""
+    wanted = small_side(pairs)  # so that only the sets of these pairs are shuffled
     both = _side(sets, "a").join(wanted, "a").join(_side(sets, "b").join(wanted, "b"), ["a", "b"])
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
@@ -193,20 +204,138 @@ def _further_pairs(members: DataFrame, labels: DataFrame) -> DataFrame:
             .select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct())
 
 
+def _usual_shingles(texts: DataFrame, size: int, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the shingles that several texts of a sample hold, and in how many."""
+    found = (_shingle_sets(texts.sample(share, 1), size, True).select(F.explode("shingles").alias("shingle"))
+             .groupBy("shingle").count().filter("count > 1").toArrow())
+    hashes = found["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], found["count"].to_numpy()[order].astype(np.int32)
+
+
+def rare_prefixes(sets: Words, usual: tuple[np.ndarray, np.ndarray], percent: int,
+                  matches: int) -> Words:
+    """The first shingles of each set, rare ones first.
+
+    A similar set that is no larger has at least ``matches`` of them among its own first ones.
+    """
+    sizes = np.diff(sets.bounds)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    held = np.zeros(len(sets.hashes), np.int32)
+    if len(usual[0]):
+        at = np.minimum(np.searchsorted(usual[0], sets.hashes), len(usual[0]) - 1)
+        held = np.where(usual[0][at] == sets.hashes, usual[1][at], 0)
+    order = np.lexsort((sets.hashes, held, text))
+    lengths = np.minimum(sizes, sizes - -(-sizes * percent // 100) + matches)
+    keep = np.arange(len(text)) - sets.bounds[:-1][text] < lengths[text]
+    return Words(sets.hashes[order][keep], np.concatenate([[0], np.cumsum(lengths)]))
+
+
+def fold(sets: Words) -> np.ndarray:
+    """Parities of each set's hashes in 512 places; they differ in no more places than the sets do."""
+    rows = len(sets.bounds) - 1
+    place = (np.repeat(np.arange(rows), np.diff(sets.bounds)) * FOLDED_BITS
+             + (mix(sets.hashes) % np.uint64(FOLDED_BITS)).astype(np.int64))
+    odd = np.bincount(place, minlength=rows * FOLDED_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(rows, -1)
+
+
+def _prefixes(texts: DataFrame, size: int, percent: int, matches: int, share: float) -> DataFrame:
+    """(set_id, n, folded, prefix) of every text that has shingles."""
+    usual = texts.sparkSession.sparkContext.broadcast(_usual_shingles(texts, size, share))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                sets = distinct_per_text(hash_shingles(
+                    hash_words(batch.slice(start, 500).column(1)), size))
+                first, folded = rare_prefixes(sets, usual.value, percent, matches), fold(sets)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(_set_digests(sets), pa.binary()), pa.array(np.diff(sets.bounds)),
+                     pa.ListArray.from_arrays(
+                         pa.array(np.arange(len(folded) + 1) * folded.shape[1], pa.int32()),
+                         pa.array(folded.ravel())),
+                     pa.ListArray.from_arrays(pa.array(first.bounds, pa.int32()),
+                                              pa.array(first.hashes.view(np.int64)))],
+                    ["set_id", "n", "folded", "prefix"])
+
+    return texts.select("doc_id", "text").mapInArrow(
+        run, "set_id binary, n bigint, folded array<bigint>, prefix array<bigint>") \
+        .filter("set_id is not null")
+
+
+def _remaining_pairs(prefixes: DataFrame, labels: DataFrame, percent: int, matches: int) -> DataFrame:
+    """(a, b): all classes of different components that can still be similar.
+
+    The smaller set of a pair needs fewer first shingles than the larger one. So shingles of
+    a template only meet where little else is in the texts.
+    """
+    known = prefixes.join(small_side(labels).withColumnRenamed("node", "set_id"), "set_id", "left")
+    places = known.select(F.xxhash64("set_id").alias("node"), F.when(
+        F.col("component").isNotNull(), F.xxhash64("component")).alias("component"),
+        F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
+    # So many shingles can follow in a set, this one included, and so many must be common.
+    left = F.col("n") - F.col("place") + (matches - 1)
+    places = places.withColumn("left", left).drop("place")
+    larger = places.select("shingle", *[F.col(c).alias(f"{c}_a") for c in places.columns if c != "shingle"])
+    smaller = (places.filter(F.col("left") * (100 + percent) >= F.col("n") * (2 * percent))
+               .select("shingle", *[F.col(c).alias(f"{c}_b") for c in places.columns if c != "shingle"]))
+    met = larger.join(smaller, "shingle").filter(
+        (F.struct("n_b", "node_b") < F.struct("n_a", "node_a"))
+        & F.coalesce(F.col("component_a") != F.col("component_b"), F.lit(True))
+        & (F.col("n_b") * 100 >= F.col("n_a") * percent)
+        & (F.least("left_a", "left_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent))
+    pairs = met.groupBy("node_a", "node_b").count().filter(F.col("count") >= matches)
+    folded = prefixes.select(F.xxhash64("set_id").alias("node"), "set_id", "n", "folded")
+    for side in "ab":
+        pairs = pairs.join(folded.select(F.col("node").alias(f"node_{side}"), F.col("set_id").alias(side),
+                                         F.col("n").alias(f"n_{side}"),
+                                         F.col("folded").alias(f"folded_{side}")), f"node_{side}")
+    differing = sum(F.bit_count(F.col("folded_a")[k].bitwiseXOR(F.col("folded_b")[k]))
+                    for k in range(FOLDED_BITS // 64))
+    return pairs.filter(differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)) \
+        .select("a", "b").distinct()
+
+
+def _texts_of(docs: DataFrame, classes: DataFrame, name: str) -> DataFrame:
+    """The texts that stand for the classes."""
+    wanted = stored(classes.select(F.col("first_doc").alias("_wanted")).distinct(), name)
+    return docs.select("doc_id", "text").join(
+        small_side(wanted), F.col("doc_id").eqNullSafe(F.col("_wanted")), "left_semi")
+
+
+def _remaining_links(docs: DataFrame, classes: DataFrame, labels: DataFrame, size: int,
+                     percent: int) -> DataFrame:
+    """(a, b): all similar classes that are in different components."""
+    # Different sets of this similarity have at least so many shingles in common.
+    matches = min(4, -(-percent // max(1, 100 - percent)))
+    share = min(1.0, SAMPLED_TEXTS / max(1, classes.count()))
+    prefixes = stored(_prefixes(_texts_of(docs, classes, "class-texts"), size, percent, matches, share),
+                      "prefixes")
+    pairs = stored(_remaining_pairs(prefixes, labels, percent, matches), "remaining-pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    texts = _texts_of(docs, classes.join(ends, "set_id", "left_semi"), "remaining-texts")
+    sets = stored(_shingle_sets(texts, size, True).filter("set_id is not null")
+                  .select("set_id", "shingles"), "sets")
+    return stored(_similar(pairs, sets, percent), "links")
+
+
 def _link_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, component) of all classes that are linked with another one."""
     members = stored(_buckets(classes), "buckets")
-    wanted = stored(classes.join(members.select("set_id").distinct(), "set_id", "left_semi")
-                    .select(F.col("first_doc").alias("doc_id")).distinct(), "candidates")
-    texts = docs.select("doc_id", "text").join(
-        small_side(wanted).withColumnRenamed("doc_id", "_wanted"),
-        F.col("doc_id").eqNullSafe(F.col("_wanted")), "left_semi")
+    texts = _texts_of(docs, classes.join(members.select("set_id").distinct(), "set_id", "left_semi"),
+                      "candidates")
     sets = stored(_shingle_sets(texts, size, True).filter("set_id is not null")
                   .select("set_id", "shingles"), "sets")
     links = stored(_verified(_first_pairs(members), classes, sets, percent), "links")
     labels = stored(connected_components(links), "components")
     further = _verified(_further_pairs(members, labels), classes, sets, percent)
-    return stored(connected_components(links.unionByName(stored(further, "links"))), "components")
+    links = links.unionByName(stored(further, "links"))
+    labels = stored(connected_components(links), "components")
+    remaining = _remaining_links(docs, classes, labels, size, percent)
+    if remaining.isEmpty():
+        return labels
+    return stored(connected_components(links.unionByName(remaining)), "components")
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5,

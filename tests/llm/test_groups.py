@@ -42,6 +42,23 @@ def test_near_duplicates_match_pairwise_comparison(table):
         == {i: (len(sets[i]), lowest[i], lowest[i] == i) for i in sets}
 
 
+def test_every_near_copy_on_a_template_is_linked(table):
+    template = prose(1, 160)
+    rows = []
+    for k in range(400):  # texts on one template are 0.71 similar, each with one copy at 0.81
+        words = f"{template} {prose(1000 + k, 32)}".split()
+        copy = [*words[:-1], "end"]
+        for at in range(5, 5 + 9 * 10, 10):
+            copy[at] = f"new{k}x{at}"
+        rows += [(k, " ".join(words)), (10_000 + k, " ".join(copy))]
+    sets = {i: {hash(pair) for pair in shingles(t, 2)} for i, t in rows}
+    similar = {(a, b) for a, b in combinations(sets, 2) if 180 * len(sets[a] & sets[b])
+               >= 80 * (len(sets[a]) + len(sets[b]))}
+    assert similar == {(k, 10_000 + k) for k in range(400)}
+    got = near_duplicate_components(table(rows), shingle_words=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 10_000 for i in sets}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, k) for k in range(101, 140)] + [(7, 7), (3, 2)]
     got = connected_components(spark.createDataFrame(links, "a int, b int")).collect()
