@@ -88,8 +88,9 @@ def remove_repeated_units(docs: DataFrame, unit: str = "line", least_words: int
 
 
 def document_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All ``documents`` without the lines that an earlier place already holds."""
-    result = remove_repeated_units(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """All ``documents`` without the lines that an earlier place already holds, however short."""
+    result = remove_repeated_units(spark.read.parquet(f"{tables_dir}/documents.parquet"),
+                                   least_words=1)
     removed = F.aggregate("removed", F.lit(0), lambda total, span: total + span["size"])
     return result.select("doc_id", (F.length("text") + removed).alias("n_chars"),
                          removed.alias("n_removed"), F.size("removed").alias("n_spans"), "removed",

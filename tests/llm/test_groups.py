@@ -7,7 +7,7 @@ import pytest
 
 from grantwatch.llm.components import connected_components
 from grantwatch.llm.near_duplicates import near_duplicate_components
-from grantwatch.llm.repeated_lines import remove_repeated_units
+from grantwatch.llm.repeated_lines import document_repeated_lines, remove_repeated_units
 from grantwatch.llm.repeated_strings import remove_repeated_strings
 from grantwatch.llm.suffix_groups import sort_suffixes
 from tests.llm.conftest import prose
@@ -107,6 +107,13 @@ def test_repeated_lines_keep_the_first_and_the_offsets(table):
                    3: ("short line\n", []), 4: (None, [])}
 
 
+def test_short_repeated_lines_are_removed_from_documents(spark, table, tmp_path):
+    rows = [(1, "one\n\ntwo words\n"), (2, "Two  words\n\nnew\none"), (3, "one\n")]
+    table(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.text for r in document_repeated_lines(spark, str(tmp_path)).collect()}
+    assert got == {1: rows[0][1], 2: "\nnew\n", 3: ""}
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_components, remove_repeated_units,
                                       remove_repeated_strings])
 def test_odd_and_empty_tables(table, odd_rows, operator):
