@@ -1,7 +1,7 @@
 """Vectorised word and shingle hashes over Arrow string columns.
 
-Words are runs of bytes other than space and 0x09-0x0D; A-Z count as a-z. All
-work is done in numpy on the column's own buffer, in segments of bounded size,
+Words are runs of bytes other than space and 0x09-0x0D; A-Z count as a-z unless the case is
+kept. All work is done in numpy on the column's own buffer, in segments of bounded size,
 so a very long text needs no more working memory than many short ones.
 """
 
@@ -18,7 +18,8 @@ _BASE = 0x9E3779B97F4A7C17  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_CODES = np.random.default_rng(20).integers(0, 1 << 64, 256, dtype=np.uint64)
+_CASED_CODES = np.random.default_rng(20).integers(0, 1 << 64, 256, dtype=np.uint64)
+_CODES = _CASED_CODES.copy()
 _CODES[65:91] = _CODES[97:123]
 
 
@@ -66,8 +67,9 @@ def _table(base: int, size: int) -> np.ndarray:
     return _TABLES[base][:size]
 
 
-def hash_words(column: pa.Array) -> Words:
+def hash_words(column: pa.Array, keep_case: bool = False) -> Words:
     """Hash every word of every text."""
+    codes = _CASED_CODES if keep_case else _CODES
     data, offsets = text_buffer(column)
     letter = ~_SPACE[data]
     first, last = letter.copy(), letter.copy()
@@ -86,7 +88,7 @@ def hash_words(column: pa.Array) -> Words:
         upto = max(done + 1, np.searchsorted(ends, low + SEGMENT_BYTES, "right"))
         high = ends[upto - 1]
         sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(_CODES[data[low:high]] * _table(_BASE, high - low), out=sums[1:])
+        np.cumsum(codes[data[low:high]] * _table(_BASE, high - low), out=sums[1:])
         at = starts[done:upto] - low
         hashes[done:upto] = ((sums[ends[done:upto] - low] - sums[at])
                              * _table(_INVERSE, high - low)[at])
