@@ -21,6 +21,7 @@ from grantwatch.llm.storage import stored
 
 SEGMENTS = (4, 16, 32)  # so many segments a vector on each level
 ROWS_A_BLOCK, ANCHORS_A_BLOCK = 8192, 4096
+ROW_BLOCKS_A_TASK = 4
 ANCHORS_AT_ONCE = 256
 
 
@@ -142,15 +143,20 @@ def _blocks(vectors: DataFrame, rows_a_block: int) -> tuple[DataFrame, int]:
             .agg(F.collect_list(F.struct(*vectors.columns)).alias("members")), blocks)
 
 
+def _numbers(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")))
+
+
 def _compare(vectors: DataFrame, anchors: DataFrame, scale: int, width: int,
              compare: Callable[[Vectors, list | None, Vectors], Iterator[list[np.ndarray]]],
              columns: list[str]) -> DataFrame:
     """Run ``compare`` on every block of anchors with every block of vectors."""
-    rows, _ = _blocks(vectors, ROWS_A_BLOCK)
-    queries, blocks = _blocks(anchors, ANCHORS_A_BLOCK)
-    pairs = (rows.select("members", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-             .withColumn("block", F.col("block").cast("bigint"))
-             .join(queries.select("block", F.col("members").alias("anchors")), "block"))
+    rows, row_blocks = _blocks(vectors, ROWS_A_BLOCK)
+    queries, query_blocks = _blocks(anchors, ANCHORS_A_BLOCK)
+    tasks = -(-row_blocks // ROW_BLOCKS_A_TASK)  # over which the rows of one anchor block are dealt
+    rows = rows.select("members", F.pmod("block", F.lit(tasks)).alias("task"), _numbers(query_blocks).alias("block"))
+    queries = queries.select(F.col("members").alias("anchors"), "block", _numbers(tasks).alias("task"))
+    pairs = rows.join(queries, ["block", "task"])
 
     def unpack(members: pa.StructArray) -> Vectors:
         lists = members.field("embedding")
