@@ -12,7 +12,7 @@ signature: similar sets share at least one, without exception.
 3. What meets and is still in different components is compared in full, pair by pair. So all
    links between components are found, and none within.
 
-Parities are the set's hashes counted modulo 2 in 1,024 places. They differ in no more places
+Parities are the set's hashes counted modulo 2 in 256 or in 1,024 or more places. They differ in no more places
 than the sets do in shingles, so they rule out pairs without loss before full sets are read.
 """
 
@@ -30,7 +30,7 @@ from grantwatch.llm.storage import small_side, stored
 from grantwatch.llm.words import Words, distinct_per_text, hash_shingles, hash_words, mix
 
 TEXTS_AT_ONCE = 500
-PLACES = 1024
+FEW_PLACES, PLACES = 256, 1024  # the second number doubles with the size of larger sets
 ROUNDS = 2  # comparisons with the closest centre before all other pairs
 MEMBERS_AT_ONCE = 1000  # larger groups of one signature are compared in parts
 
@@ -85,12 +85,13 @@ def _digests(sets: Words) -> np.ndarray:
     return digests
 
 
-def _parities(sets: Words) -> np.ndarray:
-    rows = len(sets.bounds) - 1
-    place = (np.repeat(np.arange(rows), np.diff(sets.bounds)) * PLACES
-             + (mix(sets.hashes) % np.uint64(PLACES)).astype(np.int64))
-    odd = np.bincount(place, minlength=rows * PLACES) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(rows, -1)
+def _parities(sets: Words, places: np.ndarray) -> pa.ListArray:
+    """Each set's hashes counted modulo 2 in so many places, a power of two from 64 on."""
+    text = np.repeat(np.arange(len(places)), np.diff(sets.bounds))
+    ends = np.cumsum(places)
+    place = (ends - places)[text] + (mix(sets.hashes) & (places[text] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(place, minlength=int(places.sum())) & 1
+    return _lists(np.packbits(odd.astype(np.uint8)), np.concatenate([[0], ends // 64]))
 
 
 def _of_sets(docs: DataFrame, size: int, columns: str, make) -> DataFrame:
@@ -122,14 +123,15 @@ def _nodes(sets: Words) -> pa.Array:
 
 
 def set_summaries(docs: DataFrame, size: int) -> DataFrame:
-    """Per document row: doc_id, n_shingles, set_id (NULL without words), its first half and parities."""
+    """Per document row: doc_id, n_shingles, set_id (NULL without words), its first half and two lists of parities."""
     def make(ids: pa.Array, sets: Words) -> list[pa.Array]:
-        parities = _parities(sets)
-        return [ids, pa.array(np.diff(sets.bounds)), _set_ids(sets), _nodes(sets),
-                _lists(parities.ravel(), np.arange(len(parities) + 1) * parities.shape[1])]
+        sizes = np.diff(sets.bounds)
+        places = PLACES << np.ceil(np.log2(np.maximum(1, sizes / PLACES))).astype(np.int64)
+        return [ids, pa.array(sizes), _set_ids(sets), _nodes(sets), _parities(sets, np.full(len(sizes), FEW_PLACES)),
+                _parities(sets, places)]
 
     return _of_sets(docs, size, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, "
-                                "set_id binary, node bigint, parities array<bigint>", make)
+                                "set_id binary, node bigint, few_parities array<bigint>, parities array<bigint>", make)
 
 
 def _meetings(texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -162,18 +164,29 @@ def _side(table: DataFrame, key: str, name: str) -> DataFrame:
     return table.select(F.col(key).alias(name), *[F.col(c).alias(f"{c}_{name}") for c in table.columns if c != key])
 
 
-def _may_be_similar(percent: int, words: int, parities: str = "parities") -> Column:
-    """Whether the sizes and ``words`` parity words of a and b allow the similarity."""
-    differing = sum(F.bit_count(F.col(f"{parities}_a")[k].bitwiseXOR(F.col(f"{parities}_b")[k]))
-                    for k in range(words))
+def _differing(fewest: Column) -> Column:
+    """Places in which the parities of a and b differ; of the longer list both halves count as one."""
+    def shortened(side: str) -> Column:
+        words = F.col(f"parities_{side}")
+        halves = F.zip_with(F.slice(words, 1, fewest), F.slice(words, fewest + 1, fewest), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(words) > fewest, halves).otherwise(words)
+
+    return F.aggregate(F.zip_with(shortened("a"), shortened("b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda total, places: total + places)
+
+
+def _may_be_similar(differing: Column, percent: int) -> Column:
+    """Whether the sizes of a and b and their differing parities allow the similarity."""
     return ((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
             & (differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
 
 
 def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes (a, b) as pairs of set_ids, with those left out that parities exclude."""
+    classes = classes.select("node", "set_id", "n", "parities")
     both = pairs.join(_side(classes, "node", "a"), "a").join(_side(classes, "node", "b"), "b")
-    return both.filter(_may_be_similar(percent, PLACES // 64))
+    return both.withColumn("differing", _differing(F.least(F.size("parities_a"), F.size("parities_b")))).filter(
+        _may_be_similar(F.col("differing"), percent))
 
 
 def _apart(meetings: DataFrame, labels: DataFrame | None) -> DataFrame:
@@ -192,26 +205,25 @@ def _closest_centres(meetings: DataFrame, classes: DataFrame, percent: int) -> D
         F.struct("node", "component"), F.xxhash64("signature", "node")).alias("centre"))
     pairs = (meetings.join(centres, "signature").filter(F.col("component") != F.col("centre.component"))
              .select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct())
-    common = sum(F.bit_count(F.col("parities_a")[k].bitwiseXOR(F.col("parities_b")[k])) for k in range(PLACES // 64))
     return (_possible(pairs, classes, percent).groupBy(F.col("set_id_b").alias("b"))
-            .agg(F.min_by("set_id_a", F.struct(common, "set_id_a")).alias("a")).select("a", "b"))
+            .agg(F.min_by("set_id_a", F.struct("differing", "set_id_a")).alias("a")).select("a", "b"))
 
 
 def _all_pairs(meetings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """All classes of different components that share a signature and may be similar."""
-    folded = F.array(*[F.expr(" ^ ".join(f"parities[{k}]" for k in range(word, PLACES // 64, 4)))
-                       for word in range(4)])
     sizes = meetings.groupBy("signature").agg(F.count("*").alias("members"))
-    members = (meetings.join(sizes, "signature").join(classes.select("node", "n", folded.alias("folded")), "node")
+    members = (meetings.join(sizes, "signature").join(classes.select("node", "n", "few_parities"), "node")
                .withColumn("parts", F.ceil(F.col("members") / MEMBERS_AT_ONCE).cast("int")))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    columns = ["node", "component", "n", "folded"]
+    columns = ["node", "component", "n", "few_parities"]
     left = members.select("signature", part.alias("part"), *[F.col(c).alias(f"{c}_a") for c in columns])
     right = members.select("signature", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                            *[F.col(c).alias(f"{c}_b") for c in columns])
+    differing = sum(F.bit_count(F.col("few_parities_a")[k].bitwiseXOR(F.col("few_parities_b")[k]))
+                    for k in range(FEW_PLACES // 64))
     pairs = left.join(right, ["signature", "part"]).filter(
         (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
-        & _may_be_similar(percent, 4, "folded"))
+        & _may_be_similar(differing, percent))
     pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     return _possible(pairs, classes, percent).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
 
@@ -230,7 +242,10 @@ def _links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, per
     texts = _texts_of(docs, classes.join(ends, "set_id", "left_semi"))
     sets = stored(_of_sets(texts, size, "set_id binary, shingles array<bigint>",
                            lambda _, sets: [_set_ids(sets), _lists(sets.hashes, sets.bounds)]), "sets")
-    both = pairs.join(_side(sets, "set_id", "a"), "a").join(_side(sets, "set_id", "b"), "b")
+    moved = sets.join(small_side(pairs).withColumnRenamed("b", "set_id"), "set_id").select(
+        "a", F.col("set_id").alias("b"), F.col("shingles").alias("shingles_b"))
+    centres = small_side(stored(pairs.select(F.col("a").alias("set_id")).distinct(), "centres"))
+    both = moved.join(_side(sets.join(centres, "set_id", "left_semi"), "set_id", "a"), "a")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
     return stored(both.filter(common * 100 >= union * percent).select("a", "b").distinct(), "links")
@@ -238,7 +253,7 @@ def _links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, per
 
 def linked_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, component) of the classes' set_ids, for all classes that are linked with another one."""
-    nodes = classes.select("node", "set_id", F.col("n_shingles").alias("n"), "parities")
+    nodes = classes.select("node", "set_id", F.col("n_shingles").alias("n"), "few_parities", "parities")
     meetings = stored(_meetings(_texts_of(docs, classes), size, percent), "meetings")
     links = components = labels = None
     for round_ in range(ROUNDS + 1):
@@ -266,7 +281,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85
     sets = stored(set_summaries(docs, shingle_words), "set-summaries")
     classes = stored(sets.filter("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_doc"), F.min("n_shingles").alias("n_shingles"),
-        F.min("node").alias("node"), F.min("parities").alias("parities")), "classes")
+        *[F.min(c).alias(c) for c in ("node", "few_parities", "parities")]), "classes")
     components = linked_classes(docs, classes, shingle_words, percent)
     grouped = classes.select("set_id", "first_doc").join(components.withColumnRenamed("node", "set_id"), "set_id")
     lowest = grouped.groupBy("component").agg(F.min("first_doc").alias("lowest"))
