@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantwatch.functions import text as txt
+from grantwatch.operators import accounts
 from grantwatch.operators import audit as au
 from grantwatch.operators import captures as cap
 from grantwatch.operators import diff as df_diff
 from grantwatch.operators import findings as fnd
 from grantwatch.operators import grants as gr
 from grantwatch.operators import ids as ids_mod
+from grantwatch.operators import memberships as mem
 from grantwatch.operators import policy as pol
 from grantwatch.operators import report as rep
 from grantwatch.operators import roles
@@ -47,6 +49,11 @@ def captures(t: Tables) -> DataFrame:
     return cap.capture_numbers(t.server_principals, t.database_principals)
 
 
+def server_captures(t: Tables) -> DataFrame:
+    """The numbered captures of the instances that have server principals."""
+    return captures(t).join(t.server_principals.select("instance").distinct(), "instance", "left_semi")
+
+
 def server_snapshots(t: Tables, login: str = "%", of: DataFrame | None = None) -> DataFrame:
     """Server snapshots of all captures, or only of the captures ``of``."""
     return gr.server_snapshot(t.server_principals, t.server_role_members, t.server_permissions,
@@ -129,7 +136,7 @@ def filter_server_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     return server_snapshots(Tables(spark, tables_dir), login=SERVER_SCOPE_EXAMPLE)
 
 
-DATABASE_SCOPE_EXAMPLE = ("app\\_%", "%hist%")
+DATABASE_SCOPE_EXAMPLE = ("app[_]%", "%hist%")
 
 
 def filter_database_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +145,7 @@ def filter_database_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = gr.database_grant_rows(t.database_principals, t.database_role_members,
                                   t.database_permissions, t.logins, captures(t))
     login, database = DATABASE_SCOPE_EXAMPLE
-    rows = gr.filter_database_scope(rows, login, database, escape="\\")
+    rows = gr.filter_database_scope(rows, login, database)
     rows = gr.fill_missing(rows).filter(F.col("principal_name").isNotNull()).distinct()
     return rows.select("instance", "snap_id", *DATABASE_GRANT_COLUMNS)
 
@@ -216,7 +223,7 @@ def next_snapshot_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    caps = captures(Tables(spark, tables_dir))
+    caps = server_captures(Tables(spark, tables_dir))
     last = caps.groupBy("instance").agg(F.max("snap_id").alias("last_snap_id"))
     return last.select("instance", "last_snap_id",
                        (F.col("last_snap_id") - 1).cast("int").alias("prev_snap_id"),
@@ -430,7 +437,7 @@ def effective_database_permissions(spark: SparkSession, tables_dir: str) -> Data
 
 def stamp_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    caps = captures(t)
+    caps = server_captures(t)
     placed = cap.place_in_captures(t.audit_events.select("server_instance_name", "event_time"),
                                    caps, "server_instance_name", "event_time")
     counts = (placed.filter(F.col("snap_id").isNotNull())
@@ -612,3 +619,33 @@ def unaudited_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs with none are gaps in the audit trail."""
     s = _series(spark, tables_dir)
     return fnd.unaudited_changes(s.counts, s.t.audit_events, s.captures, s.t.audit_actions)
+
+
+# ------------------------------------------------------------- account reviews
+
+def role_change_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who made each role membership change that shows between two captures."""
+    t = Tables(spark, tables_dir)
+    held = mem.capture_memberships(t.server_principals, t.server_role_members, t.database_principals,
+                                   t.database_role_members, captures(t))
+    return mem.role_change_actors(held, mem.membership_records(t.audit_events, t.audit_actions), captures(t))
+
+
+def short_lived_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Role memberships added and dropped again between two captures."""
+    t = Tables(spark, tables_dir)
+    return mem.short_lived_memberships(mem.membership_records(t.audit_events, t.audit_actions), t.audit_events,
+                                       t.server_principals)
+
+
+def login_access_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every login with its roles, the databases and permissions it reaches, and its last activity."""
+    t = Tables(spark, tables_dir)
+    return accounts.login_access_review(t.server_principals, t.server_role_members, t.database_principals,
+                                        t.database_role_members, t.database_permissions, t.audit_events)
+
+
+def shared_account_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rights that a domain account holds on some of its instances only."""
+    t = Tables(spark, tables_dir)
+    return accounts.shared_account_drift(t.server_principals, t.server_role_members, t.server_permissions)

@@ -43,9 +43,12 @@ def role_closure(members: DataFrame, start: DataFrame | None = None) -> DataFram
         reached = reached.unionByName(fresh.withColumn("depth", F.lit(depth)))
 
 
-def effective_permissions(principals: DataFrame, members: DataFrame,
-                          permissions: DataFrame) -> DataFrame:
-    """DATABASE-class permissions each user holds directly (depth 0) or via any role chain."""
+def reached_permissions(principals: DataFrame, members: DataFrame, permissions: DataFrame) -> DataFrame:
+    """Each DATABASE-class permission row that a user reaches: directly (depth 0) or via any role chain.
+
+    Columns: the scope, ``member_principal_id`` and ``user``, ``role_principal_id`` (the grantee),
+    ``depth``, ``permission_name`` and ``state_desc``.
+    """
     users = principals.filter(~F.col("type_desc").isin(*ROLE_TYPES)).select(
         *SCOPE, F.col("principal_id").alias("member_principal_id"), F.col("name").alias("user"))
     closure = role_closure(members, users)
@@ -53,14 +56,20 @@ def effective_permissions(principals: DataFrame, members: DataFrame,
                           F.col("member_principal_id").alias("role_principal_id"),
                           F.lit(0).alias("depth"))
              .unionByName(closure))
-    names = principals.select(*SCOPE, F.col("principal_id").alias("role_principal_id"),
-                              F.col("name").alias("_grantee_name"))
     perms = (permissions.filter(F.col("class_desc") == "DATABASE")
              .select(*SCOPE, F.col("grantee_principal_id").alias("role_principal_id"),
                      "permission_name", "state_desc"))
-    held = (reach.join(perms, [*SCOPE, "role_principal_id"])
-            .join(names, [*SCOPE, "role_principal_id"], "left")
+    return (reach.join(perms, [*SCOPE, "role_principal_id"])
             .join(users, [*SCOPE, "member_principal_id"]))
+
+
+def effective_permissions(principals: DataFrame, members: DataFrame,
+                          permissions: DataFrame) -> DataFrame:
+    """DATABASE-class permissions each user holds directly (depth 0) or via any role chain."""
+    names = principals.select(*SCOPE, F.col("principal_id").alias("role_principal_id"),
+                              F.col("name").alias("_grantee_name"))
+    held = reached_permissions(principals, members, permissions).join(
+        names, [*SCOPE, "role_principal_id"], "left")
     best = F.min(F.struct(F.col("depth"), F.col("_grantee_name")))
     return (held.groupBy("instance", "database_name", "user", "permission_name", "state_desc")
             .agg(best.alias("_best"))
