@@ -26,6 +26,7 @@ from grantwatch.operators import roles
 from grantwatch.operators import validate as val
 from grantwatch.plans import run
 from grantwatch.plans import store as store_ops
+from grantwatch.plans import timeline
 from grantwatch.plans.series import EVENT_ORDER, EVENT_TIEBREAK, RunSeries
 from grantwatch.schemas import (AUDIT_HISTORY_COLUMNS, DATABASE_DIFF_KEYS, DATABASE_GRANT_COLUMNS,
                                 DATABASE_TEXT_COLUMNS, SERVER_DIFF_KEYS, SERVER_GRANT_COLUMNS,
@@ -293,6 +294,15 @@ def history_between(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_ops.history_between(history.select(*AUDIT_HISTORY_COLUMNS), "event_time", lo, hi)
 
 
+def incident_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything stored about the first week of October 2026, in order: events and changes."""
+    t = Tables(spark, tables_dir)
+    path = scratch_path(spark, "timeline")
+    timeline.append_timeline(timeline.timeline_rows(
+        kept_audit_events(t), server_change_rows_for(t, "consecutive"), database_change_rows_for(t, "consecutive")), path)
+    return timeline.timeline_between(spark, path, *HISTORY_WINDOW)
+
+
 SNAPSHOT_WINDOW = ("2026-10-01 00:00:00", "2026-10-15 00:00:00")
 
 
@@ -550,6 +560,17 @@ def audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "database_changes", "audit_events")
 
 
+SCOPED_RUN = {"login": "KESTREL\\%", "database": "[^mt]%", "recipients": "dba@fleet.example",
+              "audit_files": "E:\\SQLAudit\\FLEET_AUDIT_*.sqlaudit", "capture_policy": True}
+
+
+def scoped_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the series for domain accounts only, with one recipient, some files and the capture policy."""
+    ledger = run.run_audit(spark, Tables(spark, tables_dir), scratch_path(spark, "audit-store"), **SCOPED_RUN)
+    return ledger.select("instance", "run_id", "as_of", "server_changes", "database_changes", "audit_events",
+                         "recipients")
+
+
 def report_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the capture series into a fresh store and return the queued mails."""
     store_root = scratch_path(spark, "audit-store")

@@ -30,6 +30,11 @@ def latest_captures(captures: DataFrame) -> DataFrame:
     return captures.join(newest, ["instance", "snap_id"])
 
 
+def of_captures(df: DataFrame, captures: DataFrame) -> DataFrame:
+    """Only the catalog rows of the given captures, so that no others are joined or shuffled."""
+    return df.join(captures.select("instance", "captured_at"), ["instance", "captured_at"], "left_semi")
+
+
 def stamp(df: DataFrame, captures: DataFrame) -> DataFrame:
     """Attach snap_id and snap_ts to catalog rows by their (instance, captured_at)."""
     return df.join(captures.select("instance", "captured_at", "snap_id", "snap_ts"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantwatch.functions.text import fold, like
-from grantwatch.operators.captures import stamp
+from grantwatch.operators.captures import of_captures, stamp
 from grantwatch.schemas import (DATABASE_GRANT_COLUMNS, DATABASE_TEXT_COLUMNS,
                                 SERVER_GRANT_COLUMNS, SERVER_TEXT_COLUMNS)
 
@@ -112,6 +112,7 @@ def filter_server_scope(rows: DataFrame, login: str = "%") -> DataFrame:
 def server_snapshot(principals, members, permissions, logins, captures,
                     login: str = "%") -> DataFrame:
     """Server snapshot of every capture: instance, snap_id, snap_ts and the grant columns."""
+    principals, members, permissions = (of_captures(df, captures) for df in (principals, members, permissions))
     rows = filter_server_scope(server_grant_rows(principals, members, permissions, logins), login)
     rows = fold_distinct(rows.drop("principal_name"), SERVER_TEXT_COLUMNS,
                          ["instance", "captured_at", "is_disabled", "create_date", "modify_date"])
@@ -200,13 +201,18 @@ def finish_database_snapshot(rows: DataFrame, drop_missing: bool = True) -> Data
 
 
 def database_snapshot(principals, members, permissions, logins, captures, login: str = "%",
-                      database: str = "%", escape: str | None = None) -> DataFrame:
-    """Database snapshot of every capture: instance, snap_id, snap_ts and the grant columns."""
+                      database: str = "%", escape: str | None = None,
+                      drop_missing: bool = True) -> DataFrame:
+    """Database snapshot of every capture: instance, snap_id, snap_ts and the grant columns.
+
+    ``drop_missing`` leaves out rows without principal or type, which cannot be stored.
+    """
+    principals, members, permissions = (of_captures(df, captures) for df in (principals, members, permissions))
     rows = database_grant_rows(principals, members, permissions, logins, captures,
                                distinct=False)
     if login != "%" or database != "%":
         rows = filter_database_scope(rows, login, database, escape)
-    snap = finish_database_snapshot(rows)
+    snap = finish_database_snapshot(rows, drop_missing)
     ts = captures.select("instance", "snap_id", "snap_ts")
     return snap.join(ts, ["instance", "snap_id"]).select(
         "instance", "snap_id", "snap_ts", *DATABASE_GRANT_COLUMNS)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ HISTORY_TABLES = ("server_grants", "database_grants", "audit_history", "server_c
                   "database_change_log")
 LEDGER = "runs"
 OUTBOX = "outbox"
+QUARANTINE = "quarantine"
 WRITERS_PER_RUN = 16
 
 
@@ -72,9 +74,10 @@ class HistoryStore:
             return None
         return self.spark.read.schema(STORED_SCHEMAS[table]).parquet(self.path(table))
 
-    def read(self, table: str) -> DataFrame | None:
-        """Committed rows only."""
-        raw, ledger = self.read_raw(table), self.ledger()
+    def read(self, table: str, ledger: DataFrame | None = None) -> DataFrame | None:
+        """Committed rows only; a ledger that was read before saves reading it again."""
+        ledger = self.ledger() if ledger is None else ledger
+        raw = self.read_raw(table)
         if raw is None or ledger is None:
             return None
         return raw.join(ledger.select("instance", "run_id", "batch_id"),
@@ -84,6 +87,17 @@ class HistoryStore:
         """Append the ledger rows of the runs just stored; this is the commit point."""
         self.write(ledger_rows, LEDGER)
 
+    def unused_batches(self) -> DataFrame:
+        """(table_name, run_id, batch_id) of the folders that no reader sees any more.
+
+        Purged, replaced and interrupted runs leave them. They can be deleted while no run is writing.
+        """
+        used = self.ledger().select("run_id", "batch_id").distinct()
+        found = [self.read_raw(table).select(F.lit(table).alias("table_name"), "run_id", "batch_id").distinct()
+                 for table in (*HISTORY_TABLES, OUTBOX, QUARANTINE) if self.exists(table)]
+        return reduce(DataFrame.unionByName, found).join(used, ["run_id", "batch_id"], "left_anti") \
+            .select("table_name", "run_id", "batch_id")
+
     def row_counts(self) -> DataFrame:
         """Committed rows per (table, instance, run_id) across the history tables."""
         parts = []

@@ -117,9 +117,14 @@ STORED_SCHEMAS = {
         "is_column_permission boolean, session_id smallint, class_type_desc string, "
         + ", ".join(f"{c} string" for c in AUDIT_NAME_COLUMNS)
         + ", statement string, additional_information string"),
-    "runs": ("instance string, run_id int, batch_id string, snap_id int, as_of timestamp_ntz, "
+    "runs": (  # last_ids: largest row ids of the instance when rows were purged
+             "instance string, run_id int, batch_id string, snap_id int, as_of timestamp_ntz, "
              "comparable boolean, server_changes bigint, database_changes bigint, "
-             "audit_events bigint, login_pattern string, database_pattern string"),
+             "audit_events bigint, login_pattern string, database_pattern string, "
+             "recipients string, audit_files string, capture_policy boolean, server_rows bigint, "
+             "database_rows bigint, rejected bigint, last_ids map<string, bigint>"),
+    "quarantine": ("instance string, run_id int, batch_id string, table_name string, "
+                   "broken array<string>, record string"),
     "outbox": ("instance string, run_id int, batch_id string, recipients string, subject string, "
                "body_format string, body string"),
 }
