@@ -579,6 +579,18 @@ def report_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outbox.select("instance", "run_id", "recipients", "subject", "body_format", "body")
 
 
+def fleet_report_mails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queue each recipient's daily reports on all their instances, in parts of at most 500 rows.
+
+    The outbox has a folder per date, so that queueing a day again replaces only that day's mails.
+    """
+    series = _series(spark, tables_dir)
+    mails = rep.render_mails(series.rendered_rows, series.runs, series.t.instances)
+    path = scratch_path(spark, "mails")
+    store_ops.append_history(mails, path, "report_date")
+    return spark.read.schema(mails.schema).parquet(path).select(*mails.columns)
+
+
 def server_snapshot_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every run's server snapshot with row ids and read the stored table back."""
     rows = _series(spark, tables_dir).server_grants_with_ids()

@@ -1,6 +1,7 @@
 """Report rendering: escaping, layout and independence from partitioning (made-up names)."""
 
 import datetime as dt
+import re
 
 from grantwatch.operators import report as rep
 from grantwatch.plans.series import RunSeries
@@ -72,3 +73,26 @@ def _summary_rows(body):
     if marker not in body:
         return 0
     return body.split(marker, 1)[1].count("<tr><td")
+
+
+def test_every_report_row_reaches_each_recipient_once_in_bounded_parts(spark):
+    day = dt.datetime(2026, 9, 6, 2)
+    instances = spark.createDataFrame([("a<b", "One@x.example; two@x.example;;one@x.example "), ("c", "one@x.example"),
+                                       ("d", None), ("e", " ; ")], "instance string, report_recipients string")
+    runs = [(i, k, day + dt.timedelta(days=7 * k)) for i in ("a<b", "c", "d", "e") for k in (1, 2)]
+    rows = [(i, k, section, rank, f"<tr><td>{i[0]}-{k}-{section}-{rank}</td></tr>") for i, k, _ in runs
+            for section in (1, 2, 3, 4) for rank in range(-3, 4)]
+    mails = rep.render_mails(
+        spark.createDataFrame(rows, "instance string, run_id int, section int, rank bigint, html string").repartition(5),
+        spark.createDataFrame(runs, "instance string, run_id int, as_of timestamp_ntz"), instances, rows_a_mail=20).collect()
+    sent = {}
+    for mail in sorted(mails, key=lambda m: m.part):
+        cells = re.findall("<tr><td>(.*?)</td></tr>", mail.body)
+        assert len(cells) == mail.report_rows <= 20
+        assert len({cell[0] for cell in cells}) == mail.instances
+        assert mail.body.startswith("<html>") and mail.body.endswith("</body></html>") and "a<b" not in mail.body
+        sent.setdefault((mail.recipient, mail.report_date), []).extend(cells)
+        assert mail.parts == (3 if mail.recipient == "one@x.example" else 2)
+    assert sent == {(who, (day + dt.timedelta(days=7 * k)).date()): [
+        f"{i[0]}-{k}-{section}-{rank}" for i in names for section in (1, 2, 3, 4) for rank in range(-3, 4)]
+        for who, names in (("one@x.example", ["a<b", "c"]), ("two@x.example", ["a<b"])) for k in (1, 2)}
