@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from grantwatch.llm.words import text_buffer
 
 PASSAGE_BYTES = 512
-# Bounds of the training set: documents, and passages drawn from each of them.
-TRAINING_DOCUMENTS, TRAINING_PASSAGES = 4000, 12
+PASSAGES_AT_ONCE = 2048
+# Bounds of the training set: labelled documents, and bytes of text that one of them may have.
+TRAINING_DOCUMENTS, TRAINING_BYTES = 2000, 32768
 KEEP_SCORE = 0.3
 
 # Byte classes: blanks, digits, capitals, small letters, bytes of other characters,
@@ -42,30 +43,45 @@ class Passages(NamedTuple):
     bounds: np.ndarray
 
 
-def encode_passages(texts: pa.Array) -> Passages:
-    """Cut whole texts into passages and encode them; an empty text is one empty passage."""
-    data, offsets = text_buffer(texts)
-    counts = np.maximum(1, -(-np.diff(offsets) // PASSAGE_BYTES))
-    bounds = np.concatenate([[0], np.cumsum(counts)])
-    within = np.arange(bounds[-1]) - np.repeat(bounds[:-1], counts)
-    starts = np.repeat(offsets[:-1], counts) + within * PASSAGE_BYTES
-    sizes = np.minimum(np.repeat(offsets[1:], counts) - starts, PASSAGE_BYTES)
-    passage = np.repeat(np.arange(bounds[-1]), sizes)
+def _features(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Encode passages that lie end to end. None sees the bytes of its neighbours."""
+    passage, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
     classes = _CLASSES[data]
-    after = np.append(classes[1:], 0)[:len(classes)]
+    after = np.append(classes, 0)[1:]
+    after[ends[sizes > 0] - 1] = 0
     pairs = np.bincount(passage * _N_CLASSES**2 + classes * _N_CLASSES + after,
-                        minlength=bounds[-1] * _N_CLASSES**2).reshape(-1, _N_CLASSES**2)
+                        minlength=len(sizes) * _N_CLASSES**2).reshape(-1, _N_CLASSES**2)
     # Variety: how many different four-byte runs there are for the passage's length.
     padded = np.append(data, np.zeros(3, np.uint8)).astype(np.uint32)
     n = len(data)
     runs = (padded[:n] | padded[1:n + 1] << 8 | padded[2:n + 2] << 16 | padded[3:n + 3] << 24)
+    for left in (1, 2, 3):
+        runs[ends[sizes >= left] - left] &= np.uint32((1 << 8 * left) - 1)
     runs = (runs * np.uint32(2654435761)) >> np.uint32(22)
-    seen = np.zeros(bounds[-1] * _RUN_BUCKETS, bool)
+    seen = np.zeros(len(sizes) * _RUN_BUCKETS, bool)
     seen[passage * _RUN_BUCKETS + runs] = True
     size = np.maximum(sizes, 1)[:, None]
     variety = seen.reshape(-1, _RUN_BUCKETS).sum(1)[:, None] / size
-    features = np.hstack([np.sqrt(pairs / size), 4 * variety, size / PASSAGE_BYTES])
-    return Passages(features.astype(np.float32), bounds)
+    return np.hstack([np.sqrt(pairs / size), 4 * variety, size / PASSAGE_BYTES]).astype(np.float32)
+
+
+def encode_passages(texts: pa.Array, encode=lambda features: features) -> Passages:
+    """Cut whole texts into passages and encode them; an empty text is one empty passage.
+
+    ``encode`` is applied to some thousand feature rows at a time, which bounds the memory that a
+    very long text takes.
+    """
+    data, offsets = text_buffer(texts)
+    counts = np.maximum(1, -(-np.diff(offsets) // PASSAGE_BYTES))
+    bounds = np.concatenate([[0], np.cumsum(counts)])
+    within = np.arange(bounds[-1]) - np.repeat(bounds[:-1], counts)
+    starts = np.repeat(offsets[:-1], counts) + within * PASSAGE_BYTES
+    sizes = np.minimum(np.repeat(offsets[1:], counts) - starts, PASSAGE_BYTES)
+    blocks = []
+    for at in range(0, len(sizes), PASSAGES_AT_ONCE):
+        block = sizes[at:at + PASSAGES_AT_ONCE]
+        blocks.append(encode(_features(data[starts[at]:starts[at] + block.sum()], block)))
+    return Passages(np.concatenate(blocks), bounds)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -86,10 +102,12 @@ class AttentionModel:
                         "attend": weights(gates, 1), "score": weights(hidden, 1),
                         "prior": np.zeros(1, np.float32)}
 
-    def _forward(self, bags: Passages) -> dict[str, np.ndarray]:
-        w, starts = self.weights, bags.bounds[:-1]
-        of = np.repeat(np.arange(len(starts)), np.diff(bags.bounds))
-        hidden = np.tanh(bags.features @ w["encode"] + w["shift"])
+    def _hidden(self, features: np.ndarray) -> np.ndarray:
+        return np.tanh(features @ self.weights["encode"] + self.weights["shift"])
+
+    def _forward(self, hidden: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
+        w, starts = self.weights, bounds[:-1]
+        of = np.repeat(np.arange(len(starts)), np.diff(bounds))
         signal, gate = np.tanh(hidden @ w["signal"]), _sigmoid(hidden @ w["gate"])
         energy = (signal * gate @ w["attend"])[:, 0]
         energy = np.exp(energy - np.maximum.reduceat(energy, starts)[of])
@@ -98,12 +116,12 @@ class AttentionModel:
         return {"of": of, "hidden": hidden, "signal": signal, "gate": gate, "pooled": pooled,
                 "attention": attention, "score": _sigmoid((pooled @ w["score"])[:, 0] + w["prior"])}
 
-    def predict(self, bags: Passages) -> np.ndarray:
-        """Score of each document, from 0 to 1."""
-        return self._forward(bags)["score"]
+    def predict(self, texts: pa.Array) -> np.ndarray:
+        """Score of each text, from 0 to 1."""
+        return self._forward(*encode_passages(texts, self._hidden))["score"] if len(texts) else np.empty(0)
 
     def _gradients(self, bags: Passages, labels: np.ndarray) -> dict[str, np.ndarray]:
-        w, run = self.weights, self._forward(bags)
+        w, run = self.weights, self._forward(self._hidden(bags.features), bags.bounds)
         of, hidden, attention = run["of"], run["hidden"], run["attention"]
         error = ((run["score"] - labels) / len(labels))[:, None]
         to_pooled = (error @ w["score"].T)[of]
@@ -151,9 +169,9 @@ def is_held_out() -> F.Column:
 def train_quality_model(docs: DataFrame, labels: DataFrame) -> AttentionModel:
     """Train on labelled documents outside the held-out fifth.
 
-    At most TRAINING_DOCUMENTS documents (those whose doc_id hashes lowest) and
-    TRAINING_PASSAGES evenly spaced passages of each are collected; without any
-    labelled document every score is 0.5. Contradicting labels of a doc_id all count.
+    All passages of at most TRAINING_DOCUMENTS rows are collected, those whose doc_id and text hash
+    lowest among texts of up to TRAINING_BYTES. Without any labelled document every score is 0.5.
+    Contradicting labels of a doc_id all count.
     """
     known = (labels.select("doc_id", F.col("quality").cast("double").alias("_quality"))
              .filter(~is_held_out() & F.col("_quality").isNotNull() & F.col("doc_id").isNotNull())
@@ -163,26 +181,25 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> AttentionModel:
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
                 rows = batch.slice(at, 100)
-                bags = encode_passages(rows.column(0))
-                chosen = [np.unique(np.linspace(a, b - 1, TRAINING_PASSAGES).astype(int))
-                          for a, b in zip(bags.bounds[:-1], bags.bounds[1:])]
-                packed = [bags.features[rows_].astype(np.float16).tobytes() for rows_ in chosen]
-                yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), rows.column(1)],
-                                                 ["passages", "quality"])
+                features, bounds = encode_passages(rows.column(0))
+                packed = [features[a:b].astype(np.float16).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), *rows.columns[1:]],
+                                                 ["passages", "quality", "place"])
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-            .select("text", "_quality").mapInArrow(encode, "passages binary, quality double")
-            .limit(2 * TRAINING_DOCUMENTS).toArrow())
+            .filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAINING_BYTES)
+            .select("text", "_quality", F.xxhash64("doc_id", "text", "_quality").alias("place"))
+            .mapInArrow(encode, "passages binary, quality double, place bigint")
+            .orderBy("place").limit(TRAINING_DOCUMENTS).select("passages", "quality").toArrow())
     model = AttentionModel()
     if not rows.num_rows:
         model.weights["score"][:] = 0
         return model
-    passages = [np.frombuffer(row.as_py(), np.float16).reshape(-1, FEATURES)
-                for row in rows.column(0)]
-    order = sorted(range(len(passages)), key=lambda i: passages[i].tobytes())  # any task order
-    bags = Passages(np.concatenate([passages[i] for i in order]).astype(np.float32),
-                    np.cumsum([0, *(len(passages[i]) for i in order)]))
-    return model.fit(bags, rows.column(1).to_numpy()[order])
+    sizes = [len(row.as_buffer()) // (2 * FEATURES) for row in rows.column(0)]
+    bags = Passages(np.empty((sum(sizes), FEATURES), np.float32), np.cumsum([0, *sizes]))
+    for row, a, b in zip(rows.column(0), bags.bounds[:-1], bags.bounds[1:]):
+        bags.features[a:b] = np.frombuffer(row.as_buffer(), np.float16).reshape(-1, FEATURES)
+    return model.fit(bags, rows.column(1).to_numpy())
 
 
 def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
@@ -197,18 +214,11 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, texts = 0, batch.column(names.index("text"))
-            while at < batch.num_rows:
-                # Long texts go in smaller groups, to bound the size of the feature table.
-                rows, size = 0, 0
-                while at + rows < batch.num_rows and (not rows or size < 1 << 20) and rows < 500:
-                    size += len(texts[at + rows].as_buffer() or b"") if texts[at + rows].is_valid else 0
-                    rows += 1
-                part = batch.slice(at, rows)
-                scores = weights.value.predict(encode_passages(part.column(names.index("text"))))
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                scores = weights.value.predict(part.column(names.index("text")))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(scores.astype(float))], [*names, "quality_score"])
-                at += rows
 
     schema = docs.select("*", F.lit(0.0).cast("double").alias("quality_score")).schema
     for field in schema:

@@ -1,13 +1,14 @@
 """Quality rules and classifier, mixture, decontamination and license scan on small tables."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from grantwatch.llm.decontamination import drop_contaminated, find_benchmark_items
 from grantwatch.llm.license_scan import NOTICES, find_licenses
 from grantwatch.llm.mixture import rake, sample_mixture
-from grantwatch.llm.quality_classifier import score_quality, train_quality_model
+from grantwatch.llm.quality_classifier import AttentionModel, score_quality, train_quality_model
 from grantwatch.llm.quality_rules import measure_quality
 from tests.llm.conftest import prose
 
@@ -44,6 +45,15 @@ def test_classifier_on_held_out_documents(spark, table, odd_rows):
     assert {r.quality_score for r in score_quality(table(odd_rows), untrained).collect()} == {0.5}
 
 
+def test_a_score_depends_on_its_own_text_only():
+    texts = [prose(k, 10 + 90 * k) + mark for k, mark in enumerate(["", "!", " 9", "é", "#"])] + ["", "x", prose(7, 30_000)]
+    model = AttentionModel()
+    alone = [model.predict(pa.array([text]))[0] for text in texts]
+    assert len({round(float(score), 4) for score in alone}) > 4
+    assert np.allclose(model.predict(pa.array(texts)), alone, atol=1e-5)
+    assert np.allclose(model.predict(pa.array(texts[::-1])), alone[::-1], atol=1e-5)
+
+
 def test_benchmark_items_are_found_where_they_stand(spark, table, odd_rows):
     items = [(k, prose(500 + k, 30)) for k in range(20)] + [(None, "x"), (98, None), (99, "too short")]
     changed = items[3][1].split()
