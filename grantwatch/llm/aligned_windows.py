@@ -49,6 +49,9 @@ def aligned_windows(docs: DataFrame, references: DataFrame, size: int) -> DataFr
     # The words of a text are made once for all of its windows.
     per_text = starts.groupBy("_doc", "_version").agg(
         F.collect_list(F.struct("start", "length")).alias("places"))
+    # Few texts share a shingle; the others are left out before any text is moved.
+    found = small_side(stored(starts.select(F.col("_doc").alias("_found")).distinct(), "texts-with-windows"))
+    texts = texts.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_semi")
     held = texts.join(per_text, F.col("doc_id").eqNullSafe(F.col("_doc"))
                       & (F.col("version") == F.col("_version")))
     cut = bound(words_of(F.lower("text")), lambda words: F.transform("places", lambda p: F.struct(
