@@ -1,4 +1,4 @@
-"""Removes lines and paragraphs that an earlier document, or the same one, already holds."""
+"""Removes paragraphs, lines and sentences that an earlier document, or the same one, already holds."""
 
 from __future__ import annotations
 
@@ -14,22 +14,23 @@ from pyspark.sql.types import StringType
 
 from grantwatch.llm.storage import small_side, stored
 
-# What ends a unit; the end belongs to the unit before it.
-UNIT_ENDS = {"line": "\n", "paragraph": "\n\n"}
+# What stands at the end of a unit. Sentences end with their line too.
+UNIT_ENDS = {"sentence": r"(?<=[.!?][ \t])|(?<=\n)", "line": r"(?<=\n)", "paragraph": r"(?<=\n\n)"}
 
 
 def _units(docs: DataFrame, end: str, least_words: int) -> DataFrame:
-    """(doc_id, version, start, size, digest) of every unit; offsets count characters."""
+    """(doc_id, version, start, size, place, words, digest) of every unit; offsets count characters."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, version, text in zip(*(column.to_pylist() for column in batch.columns)):
-                start = 0
-                for part in re.split(f"(?<={end})", text or ""):
+                start = place = 0
+                for part in re.split(end, text or ""):
                     words = part.casefold().split()
                     if len(words) >= least_words:
                         digest = blake2b(" ".join(words).encode(), digest_size=16).digest()
-                        rows.append((doc_id, version, start, len(part), digest))
+                        rows.append((doc_id, version, start, len(part), place, len(words), digest))
+                    place += bool(words)
                     start += len(part)
                 if len(rows) >= 10_000:
                     yield _table(rows)
@@ -37,16 +38,36 @@ def _units(docs: DataFrame, end: str, least_words: int) -> DataFrame:
             yield _table(rows)
 
     def _table(rows: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*rows)) or [()] * 5
+        columns = list(zip(*rows)) or [()] * len(kinds)
         return pa.RecordBatch.from_arrays(
             [pa.array(column, kind) for column, kind in zip(columns, kinds)],
-            ["doc_id", "version", "start", "size", "digest"])
+            ["doc_id", "version", "start", "size", "place", "words", "digest"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     kinds = [pa.string() if kind == "string" else pa.int64() if kind == "bigint" else pa.int32(),
-             pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+             pa.int64(), *[pa.int32()] * 4, pa.binary()]
     return docs.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(
-        split, f"doc_id {kind}, version bigint, start int, size int, digest binary")
+        split, f"doc_id {kind}, version bigint, start int, size int, place int, words int, digest binary")
+
+
+def _in_long_runs(least_run: int):
+    """Spans (start, size) of the units that stand in an unbroken run of at least so many words."""
+    @F.pandas_udf("array<struct<start: int, size: int>>")
+    def chosen(units: pd.Series) -> pd.Series:
+        def choose(found) -> list[dict]:
+            kept, run, words = [], [], 0
+            for unit in [*found, None]:
+                if run and (unit is None or unit["place"] > run[-1]["place"] + 1):
+                    kept += run if words >= least_run else []
+                    run, words = [], 0
+                if unit is not None:
+                    run.append(unit)
+                    words += unit["words"]
+            return [{"start": int(unit["start"]), "size": int(unit["size"])} for unit in kept]
+
+        return units.map(choose)
+
+    return chosen
 
 
 @F.pandas_udf(StringType())
@@ -63,22 +84,25 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([cut(*row) for row in zip(texts, spans)], dtype=object)
 
 
-def remove_repeated_units(docs: DataFrame, unit: str = "line", least_words: int = 5) -> DataFrame:
-    """Keep the earliest occurrence of each line (or paragraph) and cut out the others.
+def remove_repeated_units(docs: DataFrame, unit: str = "line", least_words: int = 5,
+                          least_run: int = 1) -> DataFrame:
+    """Keep the earliest occurrence of each line (paragraph, sentence) and cut out the others.
 
     Units are compared without letter case and with blanks collapsed; those of fewer than
-    ``least_words`` words stay. Occurrences rank by doc_id (NULL last), then by place. ``docs`` needs
+    ``least_words`` words stay. So do repeated units that, with the repeated ones right before and
+    after them, have fewer than ``least_run`` words: stock phrases rather than copied passages. Occurrences rank by doc_id (NULL last), then by place. ``docs`` needs
     ``doc_id`` and ``text``. Returns, for each input row, ``doc_id``, the shortened ``text`` and
     ``removed``: the (start, size) spans cut out, in characters of the original text. Rows equal in
     doc_id and text are the same document and get the same result. NULL stays NULL.
     """
     units = stored(_units(docs, UNIT_ENDS[unit], least_words), "units")
     rank = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "version", "start")
-    repeated = stored(units.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("last"))
-                      .filter("first != last").select("digest", "first"), "repeated-units")
+    repeated = stored(units.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
+                      .filter("n > 1").select("digest", "first"), "repeated-units")
     removed = (units.join(small_side(repeated), "digest").filter(rank != F.col("first"))
                .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
-               .agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("removed")))
+               .agg(F.sort_array(F.collect_set(F.struct("start", "size", "place", "words"))).alias("found"))
+               .withColumn("removed", _in_long_runs(least_run)("found")).filter(F.size("removed") > 0).drop("found"))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     return (texts.join(removed, F.col("doc_id").eqNullSafe(F.col("_doc"))
                        & (F.col("version") == F.col("_version")), "left")
@@ -88,9 +112,9 @@ def remove_repeated_units(docs: DataFrame, unit: str = "line", least_words: int
 
 
 def document_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All ``documents`` without the lines that an earlier place already holds, however short."""
-    result = remove_repeated_units(spark.read.parquet(f"{tables_dir}/documents.parquet"),
-                                   least_words=1)
+    """All ``documents`` without the sentences that an earlier place already holds, in runs of 20 words or more."""
+    result = remove_repeated_units(spark.read.parquet(f"{tables_dir}/documents.parquet"), "sentence",
+                                   least_words=1, least_run=20)
     removed = F.aggregate("removed", F.lit(0), lambda total, span: total + span["size"])
     return result.select("doc_id", (F.length("text") + removed).alias("n_chars"),
                          removed.alias("n_removed"), F.size("removed").alias("n_spans"), "removed",

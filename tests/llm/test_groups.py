@@ -1,7 +1,8 @@
 """Near-duplicates, repeated lines and repeated strings against brute force."""
 
 import random
-from itertools import combinations
+import re
+from itertools import combinations, groupby
 
 import pytest
 
@@ -107,11 +108,38 @@ def test_repeated_lines_keep_the_first_and_the_offsets(table):
                    3: ("short line\n", []), 4: (None, [])}
 
 
-def test_short_repeated_lines_are_removed_from_documents(spark, table, tmp_path):
+def test_short_repeated_lines_are_removed_if_asked(table):
     rows = [(1, "one\n\ntwo words\n"), (2, "Two  words\n\nnew\none"), (3, "one\n")]
+    got = {r.doc_id: r.text for r in remove_repeated_units(table(rows), least_words=1).collect()}
+    assert got == {1: rows[0][1], 2: "\nnew\n", 3: ""}
+
+
+def test_copied_sentences_are_removed_from_documents_but_stock_phrases_stay(spark, table, tmp_path):
+    draw = random.Random(6)
+    passages = [[prose(10 * k + n, draw.randint(3, 12)) + "." for n in range(5)] for k in range(4)]
+    rows = []
+    for doc_id in range(40):
+        parts = [prose(900 + doc_id, 9) + ".", "Thank you!", "\n"]
+        passage = draw.choice(passages)
+        first = draw.randint(0, 4)
+        parts += passage[first:first + draw.randint(1, 5)] + [prose(500 + doc_id, 6) + "."]
+        rows.append((doc_id, " ".join(parts)))
     table(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    seen, want = set(), {}
+    for doc_id, text in rows:  # sentences with the blank after them, as runs of repeated ones
+        units = re.findall(r".*?(?:[.!?][ \t]|\n|$)", text, re.S)
+        repeated = [" ".join(unit.lower().split()) in seen for unit in units]
+        seen.update(" ".join(unit.lower().split()) for unit in units)
+        kept = []
+        for again, run in groupby([u for u in zip(units, repeated)], key=lambda u: u[1] or not u[0].split()):
+            run = [unit for unit, _ in run]
+            long = again and sum(len(unit.split()) for unit in run) >= 20
+            kept += [unit for unit in run if not long or not unit.split()]
+        want[doc_id] = "".join(kept)
     got = {r.doc_id: r.text for r in document_repeated_lines(spark, str(tmp_path)).collect()}
-    assert got == {1: rows[0][1], 2: "\nnew\n", 3: ""}
+    assert got == want
+    assert any(want[doc_id] != text for doc_id, text in rows)
+    assert sum("Thank you!" in text for text in want.values()) > 5  # beside short runs only
 
 
 @pytest.mark.parametrize("operator", [near_duplicate_components, remove_repeated_units,
