@@ -25,8 +25,8 @@ from grantwatch.llm.settings import tokenizer_file, tokenizer_path
 from grantwatch.session import scratch_path
 
 END_ID = 0
-# Bounds of a worker's memory for encoded words: about 300 MB.
-CACHED_WORDS, CACHED_LENGTH = 1_500_000, 40
+# Bounds of a worker's memory for encoded words: about 120 MB, which it keeps for later tasks.
+CACHED_WORDS, CACHED_LENGTH = 600_000, 40
 ROWS_AT_ONCE = 64
 _BLANKS = re.compile(r"\s\s")
 
