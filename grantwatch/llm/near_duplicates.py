@@ -15,7 +15,8 @@ Jaccard similarity, and the register of a union is the larger of the two.
    its largest component. So a bucket costs as much as it has members.
 5. What is still apart is joined exactly. With all shingles in one order, rare ones first,
    two sets of the wanted similarity share some of their first shingles. Classes of different
-   components that do are compared on their full sets, so no link is left out.
+   components that do are compared on their full sets, so no link is left out. First shingles
+   that a counting filter saw in one set only are not moved: they can match nothing.
 6. Connected classes form a component.
 """
 
@@ -26,12 +27,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from grantwatch.llm.components import connected_components
-from grantwatch.llm.storage import small_side, stored
+from grantwatch.llm.storage import discard, small_side, stored
 from grantwatch.llm.words import Words, distinct_per_text, hash_shingles, hash_words, mix
 
 # Sketch shape. At a similarity of 0.8 a band of 5 registers agrees with
@@ -48,6 +50,9 @@ ESTIMATE_MARGIN = 0.12
 # shingles, so the sample changes the work and not the result.
 SAMPLED_TEXTS = 4000
 FOLDED_BITS = 512
+# The filter of repeated shingles has 2**27 places in pages of 2**16: 16 MB, whatever the input.
+# The fuller it gets, the more single shingles it lets pass.
+FILTER_BITS, PAGE_BITS = 27, 16
 
 _draw = np.random.default_rng(160)
 _FLIPS = _draw.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
@@ -167,9 +172,13 @@ def _verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: in
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Keep the stored pairs (a, b) whose full sets reach the similarity."""
-    wanted = small_side(pairs)  # so that only the sets of these pairs are shuffled
-    both = _side(sets, "a").join(wanted, "a").join(_side(sets, "b").join(wanted, "b"), ["a", "b"])
+    """Keep the stored pairs (a, b) whose full sets reach the similarity.
+
+    Only sets of these pairs are shuffled: once as a, and for each pair as b.
+    """
+    firsts = small_side(stored(pairs.select("a").distinct(), "first-sets"))
+    both = (_side(sets, "b").join(small_side(pairs), "b")
+            .join(_side(sets, "a").join(firsts, "a", "left_semi"), "a"))
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
     return both.filter(common * 100 >= union * percent).select("a", "b")
@@ -264,6 +273,72 @@ def _prefixes(texts: DataFrame, size: int, percent: int, matches: int, share: fl
         .filter("set_id is not null")
 
 
+def _filter_places(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles.view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def repeated_places(prefixes: DataFrame) -> np.ndarray:
+    """Bitmap of the filter's places that more than one shingle of all ``prefix`` lists falls in."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << FILTER_BITS, np.uint8)  # 2 stands for more
+        for batch in batches:
+            places = np.sort(_filter_places(batch.column(0).flatten().to_numpy()))
+            seen[places] = np.minimum(seen[places], 1) + 1
+            seen[places[1:][places[1:] == places[:-1]]] = 2
+        for page, counts in enumerate(seen.reshape(-1, 1 << PAGE_BITS)):
+            if counts.any():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([page], pa.int32()), *[pa.array([np.packbits(counts > low).tobytes()], pa.binary())
+                                                     for low in (0, 1)]], ["page", "once", "more"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by page; each page gives one row."""
+        def row():
+            return pa.RecordBatch.from_arrays([pa.array([page], pa.int32()), pa.array([more.tobytes()], pa.binary())],
+                                              ["page", "more"])
+
+        page = once = more = None
+        for batch in batches:
+            for next_page, *bits in zip(*[column.to_pylist() for column in batch.columns]):
+                next_once, next_more = (np.frombuffer(x, np.uint8) for x in bits)
+                if next_page == page:
+                    more = more | next_more | (once & next_once)
+                    once = once | next_once
+                    continue
+                if page is not None:
+                    yield row()
+                page, once, more = next_page, next_once, next_more
+        if page is not None:
+            yield row()
+
+    pages = (prefixes.select("prefix").mapInArrow(count, "page int, once binary, more binary")
+             .repartition("page").sortWithinPartitions("page").mapInArrow(merge, "page int, more binary").toArrow())
+    bitmap = np.zeros((1 << FILTER_BITS - PAGE_BITS, 1 << PAGE_BITS - 3), np.uint8)
+    for page, more in zip(pages["page"].to_pylist(), pages["more"].to_pylist()):
+        bitmap[page] = np.frombuffer(more, np.uint8)
+    return bitmap.ravel()
+
+
+def _places(known: DataFrame, repeated: np.ndarray) -> DataFrame:
+    """(node, component, n, place, shingle) of the ``prefix`` shingles that other sets may have too."""
+    bitmap = known.sparkSession.sparkContext.broadcast(repeated)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column(3)
+            owner, shingles = pc.list_parent_indices(prefix).to_numpy(), prefix.flatten().to_numpy()
+            ends = np.cumsum(pc.list_value_length(prefix).to_numpy())
+            place = np.arange(len(owner)) - np.concatenate([[0], ends])[owner]
+            at = _filter_places(shingles)
+            keep = (bitmap.value[at >> 3] << (at & 7).astype(np.uint8)) & 128 > 0
+            yield pa.RecordBatch.from_arrays(
+                [*[column.take(pa.array(owner[keep])) for column in batch.columns[:3]],
+                 pa.array(place[keep], pa.int32()), pa.array(shingles[keep])],
+                ["node", "component", "n", "place", "shingle"])
+
+    return known.mapInArrow(run, "node bigint, component bigint, n int, place int, shingle bigint")
+
+
 def _remaining_pairs(prefixes: DataFrame, labels: DataFrame, percent: int, matches: int) -> DataFrame:
     """(a, b): all classes of different components that can still be similar.
 
@@ -271,9 +346,9 @@ def _remaining_pairs(prefixes: DataFrame, labels: DataFrame, percent: int, match
     a template only meet where little else is in the texts.
     """
     known = prefixes.join(small_side(labels).withColumnRenamed("node", "set_id"), "set_id", "left")
-    places = known.select(F.xxhash64("set_id").alias("node"), F.when(
+    places = _places(known.select(F.xxhash64("set_id").alias("node"), F.when(
         F.col("component").isNotNull(), F.xxhash64("component")).alias("component"),
-        F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
+        F.col("n").cast("int").alias("n"), "prefix"), repeated_places(prefixes))
     # So many shingles can follow in a set, this one included, and so many must be common.
     left = F.col("n") - F.col("place") + (matches - 1)
     places = places.withColumn("left", left).drop("place")
@@ -313,11 +388,14 @@ def _remaining_links(docs: DataFrame, classes: DataFrame, labels: DataFrame, siz
     prefixes = stored(_prefixes(_texts_of(docs, classes, "class-texts"), size, percent, matches, share),
                       "prefixes")
     pairs = stored(_remaining_pairs(prefixes, labels, percent, matches), "remaining-pairs")
+    discard(prefixes)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     texts = _texts_of(docs, classes.join(ends, "set_id", "left_semi"), "remaining-texts")
     sets = stored(_shingle_sets(texts, size, True).filter("set_id is not null")
                   .select("set_id", "shingles"), "sets")
-    return stored(_similar(pairs, sets, percent), "links")
+    links = stored(_similar(pairs, sets, percent), "links")
+    discard(sets)
+    return links
 
 
 def _link_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -331,6 +409,7 @@ def _link_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int)
     labels = stored(connected_components(links), "components")
     further = _verified(_further_pairs(members, labels), classes, sets, percent)
     links = links.unionByName(stored(further, "links"))
+    discard(members, sets)
     labels = stored(connected_components(links), "components")
     remaining = _remaining_links(docs, classes, labels, size, percent)
     if remaining.isEmpty():

@@ -2,12 +2,15 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations, groupby
 
+import numpy as np
 import pytest
 
 from grantwatch.llm.components import connected_components
-from grantwatch.llm.near_duplicates import near_duplicate_components
+from grantwatch.llm.near_duplicates import (_filter_places, near_duplicate_components,
+                                            repeated_places)
 from grantwatch.llm.repeated_lines import document_repeated_lines, remove_repeated_units
 from grantwatch.llm.repeated_strings import remove_repeated_strings
 from grantwatch.llm.suffix_groups import sort_suffixes
@@ -147,3 +150,14 @@ def test_copied_sentences_are_removed_from_documents_but_stock_phrases_stay(spar
 def test_odd_and_empty_tables(table, odd_rows, operator):
     assert operator(table(odd_rows)).count() == len(odd_rows)
     assert operator(table([])).count() == 0
+
+
+def test_filter_keeps_every_shingle_of_several_sets(spark):
+    draw = np.random.default_rng(3)
+    lists = [np.unique(draw.integers(-400, 400, 40)).tolist() for _ in range(30)] + [[]]
+    rows = spark.createDataFrame([(x,) for x in lists], "prefix array<bigint>").repartition(4)
+    held = Counter(shingle for found in lists for shingle in found)
+    bitmap = np.unpackbits(repeated_places(rows))
+    several = np.array([shingle for shingle, n in held.items() if n > 1])
+    assert bitmap.sum() == len(several)
+    assert bitmap[_filter_places(several)].all()
