@@ -22,17 +22,21 @@ _HEADER = struct.Struct("<IHBH")
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
     """Pack each row's numbers at ``width`` bits; whole-byte widths are plain arrays."""
-    if width in (8, 16):
-        return np.ascontiguousarray(values.astype(f"<u{width // 8}")).view(np.uint8)
-    bits = (values[:, :, None] >> np.arange(width, dtype=np.uint32)) & np.uint32(1)
-    return np.packbits(bits.astype(np.uint8).reshape(len(values), -1), axis=1, bitorder="little")
+    whole = 8 if width <= 8 else 16 if width <= 16 else 32
+    data = np.ascontiguousarray(values.astype(f"<u{whole // 8}")).view(np.uint8)
+    if width == whole:
+        return data
+    bits = np.unpackbits(data, axis=1, bitorder="little").reshape(*values.shape, whole)
+    return np.packbits(bits[:, :, :width].reshape(len(values), -1), axis=1, bitorder="little")
 
 
 def _unpack(data: np.ndarray, size: int, width: int) -> np.ndarray:
-    if width in (8, 16):
-        return data.view(f"<u{width // 8}")[:size].astype(np.uint32)
-    bits = np.unpackbits(data, count=size * width, bitorder="little").reshape(size, width)
-    return bits.astype(np.uint32) @ (np.uint32(1) << np.arange(width, dtype=np.uint32))
+    whole = 8 if width <= 8 else 16 if width <= 16 else 32
+    if width != whole:
+        bits = np.zeros((size, whole), np.uint8)
+        bits[:, :width] = np.unpackbits(data, count=size * width, bitorder="little").reshape(size, width)
+        data = np.packbits(bits, bitorder="little")
+    return data.view(f"<u{whole // 8}")[:size].astype(np.uint32)
 
 
 def pack_documents(documents: list[np.ndarray]) -> list[tuple[bytes, list[int]]]:
@@ -50,7 +54,10 @@ def pack_documents(documents: list[np.ndarray]) -> list[tuple[bytes, list[int]]]
     lowest = table.min(axis=1, initial=np.iinfo(np.uint32).max)
     table -= lowest[:, None]
     fitting = BLOCK - count + np.ceil(count * FITTING_SHARE).astype(np.int64) - 1
-    largest = np.take_along_axis(np.sort(table, axis=1), fitting[:, None], 1)[:, 0]
+    largest = np.empty(len(table), np.uint32)
+    for place in np.unique(fitting).tolist():
+        rows = fitting == place
+        largest[rows] = np.partition(table[rows], place, axis=1)[:, place]
     widths = np.ceil(np.log2(largest + 1.0)).astype(int)
     outside = table >> np.minimum(widths, 31)[:, None].astype(np.uint32) > 0
     outside[widths >= 32] = False

@@ -11,11 +11,13 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,8 +29,20 @@ from grantwatch.session import scratch_path
 END_ID = 0
 # Bounds of a worker's memory for encoded words: about 120 MB, which it keeps for later tasks.
 CACHED_WORDS, CACHED_LENGTH = 600_000, 40
-ROWS_AT_ONCE = 64
-_BLANKS = re.compile(r"\s\s")
+BYTES_AT_ONCE = 8 << 20
+# Two characters of white space in a row, for Arrow's regular expressions.
+_BLANKS = r"[\s\v\x1c-\x1f\x{85}\pZ]{2}"
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``BYTES_AT_ONCE`` of text (column 1), a row at least."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
 
 
 class WordEncoder:
@@ -45,35 +59,59 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_file(file)
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([_BLANKS.pattern, *special]))
+        self.whole = "|".join([_BLANKS, *special])
         self.known: dict[str, bytes] = {}
         self.marks = dict(zip(".,", self._encode([".", ","])))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in
+        return [array("I", found.ids).tobytes() for found in
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        words = [[text] if self.whole.search(text) else text.split(" ") for text in texts]
-        heads = self._encode([parts[0] for parts in words])
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words, each with the blank before it."""
         if len(self.known) >= CACHED_WORDS:
             self.known.clear()
         known = self.known
-        fresh = {word for parts in words for word in parts[1:] if word not in known}
+        fresh = {word for word in words if word not in known}
         # A mark after a letter is a unit of its own, so "word," needs no entry but "word".
         marked = {word for word in fresh if word[-1:] in self.marks and word[-2:-1].isalpha()}
         fresh = fresh - marked | {word[:-1] for word in marked if word[:-1] not in known}
         plain = list(fresh)
         known.update(zip(plain, self._encode([" " + word for word in plain])))
         known.update({word: known[word[:-1]] + self.marks[word[-1]] for word in marked})
-        coded = [head + b"".join(map(known.__getitem__, parts[1:]))
-                 for head, parts in zip(heads, words)]
+        coded = [known[word] for word in words]
         for word in fresh | marked:
             if len(word) > CACHED_LENGTH:
                 del known[word]
         return coded
 
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text as unsigned 32-bit integers; NULL counts as empty."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        whole = pc.match_substring_regex(texts, self.whole)
+        found = np.empty(len(texts), object)
+        for row, coded in zip(np.flatnonzero(whole), self._encode(texts.filter(whole).to_pylist())):
+            found[row] = np.frombuffer(coded, np.uint32)
+        plain = pc.split_pattern(texts.filter(pc.invert(whole)), " ")
+        if len(plain):
+            words, bounds = plain.flatten().dictionary_encode(), plain.offsets.to_numpy()
+            bounds = bounds - bounds[0]
+            # The first word of a text has no blank before it and gets an entry of its own.
+            heads = words.take(pa.array(bounds[:-1])).dictionary_decode().dictionary_encode()
+            entries = (self._encode_words(words.dictionary.to_pylist())
+                       + self._encode(heads.dictionary.to_pylist()))
+            entry = words.indices.to_numpy().copy()
+            entry[bounds[:-1]] = len(words.dictionary) + heads.indices.to_numpy()
+            sizes = np.array([len(coded) // 4 for coded in entries])
+            starts, length = np.cumsum(sizes) - sizes, sizes[entry]
+            ends = np.cumsum(length)
+            place = np.repeat(starts[entry] - ends + length, length) + np.arange(ends[-1])
+            ids = np.frombuffer(b"".join(entries), np.uint32)[place]
+            cuts = np.concatenate([[0], ends])[bounds]
+            for row, first, last in zip(np.flatnonzero(~np.asarray(whole)), cuts[:-1], cuts[1:]):
+                found[row] = ids[first:last]
+        return list(found)
+
 
 @cache
 def word_encoder(file: str) -> WordEncoder:
@@ -94,12 +132,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(SparkFiles.get(name))
         part, start = TaskContext.get().partitionId(), 0
-        end = np.array([END_ID], "<u4").tobytes()
+        end = np.array([END_ID], np.uint32)
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = batch.slice(at, ROWS_AT_ONCE)
-                texts = [text or "" for text in rows.column(1).to_pylist()]
-                ids = [np.frombuffer(coded + end, "<u4") for coded in encoder.encode(texts)]
+            for rows in _parts(batch):
+                ids = [np.concatenate([coded, end]) for coded in encoder.encode(rows.column(1))]
                 sizes = np.array([len(x) for x in ids])
                 starts = start + np.cumsum(sizes) - sizes
                 start += int(sizes.sum())

@@ -1,6 +1,7 @@
 """Token counts and token files against the tokenizer libraries."""
 
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -42,10 +43,12 @@ def test_counts_of_odd_rows(table, odd_rows):
 def test_token_files_round_trip(table, mixed_texts):
     rows = [*enumerate(mixed_texts), (5000, None), (5001, "long text " * 3000)]
     library = tokenizers.Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
-    sizes = [len(library.encode(t or "", add_special_tokens=False).ids) + 1 for _, t in rows]
+    ids = [[*library.encode(t or "", add_special_tokens=False).ids, 0] for _, t in rows]
+    sizes = [len(found) for found in ids]
     got = tokenize_documents(table(rows).repartition(5)).orderBy("doc_id").collect()
     assert [r.n_tokens for r in got] == sizes
     assert [r.start for r in got] == [sum(sizes[:k]) for k in range(len(sizes))]
+    assert [r.ids_crc32 for r in got] == [zlib.crc32(np.array(found, "<u4").tobytes()) for found in ids]
     assert tokenize_documents(table([])).count() == 0
 
 
