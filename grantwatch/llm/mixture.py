@@ -2,7 +2,9 @@
 
 Iterative proportional fitting scales the token totals of all (source, language,
 topic) cells until every marginal matches its target. A document is then drawn
-with a probability proportional to its cell's factor.
+with its cell's factor as probability. A cell cannot give more than it has, so factors
+above 1 are held at 1 while the others are fitted. If the targets cannot be met
+that way, fewer documents are drawn.
 """
 
 from __future__ import annotations
@@ -10,11 +12,12 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 OTHER = "(other)"
 Targets = dict[str, dict[str, float]]
+TOLERANCE = 1e-4  # of all tokens drawn, by which a marginal may miss its target
 
 # Target token shares of the standard mix; all values not named share the rest.
 STANDARD_MIX: Targets = {
@@ -29,49 +32,70 @@ def form_topic(text: Column) -> Column:
     return F.when(F.contains(F.coalesce(text, F.lit("")), F.lit(" | ")), "list").otherwise("prose")
 
 
-def rake(totals: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9,
-         sweeps: int = 1000) -> np.ndarray:
-    """Factor for each cell of ``totals`` (one axis per marginal) that meets all target shares.
+def _scale(tokens: np.ndarray, factors: np.ndarray, wanted: float) -> float:
+    """Scale for the factors at which their cells give the wanted tokens, none more than it has."""
+    there = (tokens > 0) & (factors > 0)
+    order = np.argsort(-factors[there])
+    tokens, factors = tokens[there][order], factors[there][order]
+    if not len(tokens):
+        return 1.0
+    if wanted >= tokens.sum():
+        return 1 / factors[-1]
+    full = np.cumsum(tokens) - tokens  # tokens of the cells before this one, if they are taken whole
+    rest = np.cumsum((tokens * factors)[::-1])[::-1]
+    scales = (wanted - full) / rest
+    return float(scales[np.argmax(scales * factors <= 1)])
 
-    Targets of values without tokens are spread over the others in proportion. Cells without
-    tokens get factor 0. Fitting ends when no marginal moves by more than ``tolerance``.
+
+def rake(totals: np.ndarray, goals: list[np.ndarray], share: float,
+         sweeps: int = 300) -> tuple[np.ndarray, float]:
+    """Probability for each cell of ``totals`` (one axis per marginal), and the largest miss.
+
+    ``share`` of all tokens is kept, and ``goals`` are the marginals' shares of that.
     """
-    if not totals.sum():
-        return np.ones_like(totals, float)
-    fitted = totals / totals.sum()
-    goals = []
-    for axis, target in enumerate(targets):
-        there = fitted.sum(tuple(k for k in range(fitted.ndim) if k != axis)) > 0
-        goal = np.where(there, target, 0)
-        goals.append(goal / goal.sum() if goal.sum() else there / there.sum())
+    factors, kept = np.ones(totals.shape), share * totals.sum()
+    miss = 0.0
     for _ in range(sweeps):
-        moved = 0.0
         for axis, goal in enumerate(goals):
-            now = fitted.sum(tuple(k for k in range(fitted.ndim) if k != axis))
-            ratio = np.divide(goal, now, out=np.zeros_like(goal, float), where=now > 0)
-            moved = max(moved, np.abs(now - goal).max())
-            fitted = fitted * ratio.reshape([-1 if k == axis else 1 for k in range(fitted.ndim)])
-        if moved <= tolerance:
+            for value, part in enumerate(goal):
+                cells = (*[slice(None)] * axis, value, ...)
+                factors[cells] *= _scale(totals[cells].ravel(), factors[cells].ravel(), part * kept)
+        drawn = totals * np.minimum(1, factors)
+        miss = max(np.abs(drawn.sum(tuple(k for k in range(totals.ndim) if k != axis)) / kept - goal).max()
+                   for axis, goal in enumerate(goals))
+        if miss <= TOLERANCE:
             break
-    return np.divide(fitted, totals, out=np.zeros_like(fitted), where=totals > 0) * totals.sum()
+    return np.where(totals > 0, np.minimum(1, factors), 0), miss
 
 
-def probabilities(totals: np.ndarray, factors: np.ndarray, share: float) -> np.ndarray:
-    """Scale factors to probabilities that keep ``share`` of all tokens; no cell exceeds 1.
+def probabilities(totals: np.ndarray, targets: list[np.ndarray], share: float) -> np.ndarray:
+    """Cell probabilities that meet all targets with ``share`` of the tokens, or the most that allows it.
 
-    A cell that cannot supply its part is taken whole, and the others are scaled up for it.
+    Targets of values without tokens are spread over the others in proportion. If no share
+    meets the targets, because cells they need are empty, the result comes as near as it can.
     """
-    low, high = 0.0, 1.0
-    wanted = share * totals[factors > 0].sum()
-    while (totals * np.minimum(1, high * factors)).sum() < wanted * (1 - 1e-9):
-        high *= 2
-    for _ in range(60):
-        scale = (low + high) / 2
-        if (totals * np.minimum(1, scale * factors)).sum() < wanted:
-            low = scale
+    if not totals.sum():
+        return np.full(totals.shape, share)
+    goals = []
+    for axis, target in enumerate(targets):
+        there = totals.sum(tuple(k for k in range(totals.ndim) if k != axis)) > 0
+        goal = np.where(there, target, 0)
+        goals.append(goal / goal.sum() if goal.sum() else there / there.sum())
+    found, miss = rake(totals, goals, share)
+    if miss <= TOLERANCE:
+        return found
+    low, high = share / 1024, share
+    fitting, miss = rake(totals, goals, low)
+    if miss > TOLERANCE:
+        return found
+    while high - low > share / 1024:
+        middle = (low + high) / 2
+        tried, miss = rake(totals, goals, middle)
+        if miss <= TOLERANCE:
+            low, fitting = middle, tried
         else:
-            high = scale
-    return np.minimum(1, high * factors)
+            high = middle
+    return fitting
 
 
 def sampling_probabilities(docs: DataFrame, targets: Targets, tokens: Column,
@@ -80,7 +104,8 @@ def sampling_probabilities(docs: DataFrame, targets: Targets, tokens: Column,
 
     ``targets`` names a column for each marginal, and shares for some of its values. All other values, NULL included,
     form one class with the remaining share. So the table of cells is as large as ``targets``
-    allows, whatever the data holds. ``share`` of all tokens is expected to be drawn.
+    allows, whatever the data holds. ``share`` of all tokens is expected to be drawn, or less
+    where the targets need more of some cell than there is.
     """
     classes = {column: [*shares, OTHER] for column, shares in targets.items()}
     place = [F.coalesce(F.array_position(F.array(*map(F.lit, shares)), F.col(column)) - 1, F.lit(-1))
@@ -93,9 +118,8 @@ def sampling_probabilities(docs: DataFrame, targets: Targets, tokens: Column,
     totals = np.zeros([len(names) for names in classes.values()])
     for row in placed.groupBy("_cell").agg(F.sum("_tokens").alias("n")).collect():
         totals.flat[row["_cell"]] = row["n"] or 0
-    factors = rake(totals, [np.array([*shares.values(), max(0.0, 1 - sum(shares.values()))])
-                            for shares in targets.values()])
-    chances = probabilities(totals, factors, share).ravel().tolist()
+    chances = probabilities(totals, [np.array([*shares.values(), max(0.0, 1 - sum(shares.values()))])
+                                     for shares in targets.values()], share).ravel().tolist()
     return placed.withColumn("_probability", F.get(F.array(*map(F.lit, chances)), F.col("_cell"))) \
         .drop("_cell")
 
@@ -116,6 +140,25 @@ def sample_mixture(docs: DataFrame, targets: Targets, share: float = 0.5, seed:
     return drawn.drop("topic") if made else drawn
 
 
+def reached_shares(drawn: DataFrame, targets: Targets) -> DataFrame:
+    """(marginal, value, target, share) of the tokens that ``sample_mixture`` has drawn.
+
+    ``drawn`` needs all marginals as columns and ``_tokens``. Values without tokens are left out.
+    """
+    marginals = F.array(*[F.struct(
+        F.lit(column).alias("marginal"),
+        F.when(F.col(column).isin(*shares), F.col(column)).otherwise(OTHER).alias("value"))
+        for column, shares in targets.items()])
+    wanted = F.create_map(*[F.lit(x) for column, shares in targets.items() for value, share in
+                            [*shares.items(), (OTHER, 1 - sum(shares.values()))]
+                            for x in (f"{column}={value}", float(share))])
+    tokens = drawn.select("_tokens", F.inline(marginals)).groupBy("marginal", "value").agg(
+        F.sum("_tokens").alias("tokens"))
+    total = F.sum("tokens").over(Window.partitionBy("marginal"))
+    return tokens.select("marginal", "value", wanted[F.concat_ws("=", "marginal", "value")].alias("target"),
+                         (F.col("tokens") / total).alias("share"))
+
+
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The standard mix of ``documents``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantwatch.llm.decontamination import drop_contaminated, find_benchmark_items
 from grantwatch.llm.license_scan import NOTICES, find_licenses
-from grantwatch.llm.mixture import rake, sample_mixture
+from grantwatch.llm.mixture import probabilities, reached_shares, sample_mixture
 from grantwatch.llm.quality_classifier import AttentionModel, score_quality, train_quality_model
 from grantwatch.llm.quality_rules import measure_quality
 from tests.llm.conftest import prose
@@ -75,11 +75,16 @@ def test_licenses_are_found_in_odd_surroundings(spark, table, odd_rows):
     assert got == {(100 + k, name) for k, (name, _) in enumerate(NOTICES)}
 
 
-def test_raking_meets_all_marginals():
+@pytest.mark.parametrize("share", [0.1, 0.5, 0.9])
+def test_raking_meets_all_marginals(share):
     totals = np.array([[50.0, 10, 5], [20, 10, 5]])
-    fitted = rake(totals, [np.array([0.5, 0.5]), np.array([0.4, 0.4, 0.2])]) * totals / totals.sum()
-    assert fitted.sum(1) == pytest.approx([0.5, 0.5])
-    assert fitted.sum(0) == pytest.approx([0.4, 0.4, 0.2])
+    chances = probabilities(totals, [np.array([0.5, 0.5]), np.array([0.4, 0.4, 0.2])], share)
+    drawn = chances * totals
+    assert 0 <= chances.min() and chances.max() <= 1
+    assert drawn.sum(1) / drawn.sum() == pytest.approx([0.5, 0.5], abs=3e-4)
+    assert drawn.sum(0) / drawn.sum() == pytest.approx([0.4, 0.4, 0.2], abs=3e-4)
+    # The second column has 20 of 100 tokens, so its 40 % allow 50 in all.
+    assert drawn.sum() == pytest.approx(min(100 * share, 50), rel=0.01)
 
 
 def test_sampled_shares_match_the_targets(spark, table, odd_rows):
@@ -88,6 +93,8 @@ def test_sampled_shares_match_the_targets(spark, table, odd_rows):
     drawn = sample_mixture(docs, {"source": {"big": 0.4}}, share=0.4)
     n, big = drawn.count(), drawn.filter("source = 'big'").count()
     assert n == pytest.approx(8000, rel=0.05) and big / n == pytest.approx(0.4, abs=0.02)
+    shares = {r.value: (r.target, r.share) for r in reached_shares(drawn, {"source": {"big": 0.4}}).collect()}
+    assert shares == {"big": (0.4, pytest.approx(big / n)), "(other)": (0.6, pytest.approx(1 - big / n))}
     odd = table(odd_rows).withColumn("source", F.lit(None).cast("string"))
     assert sample_mixture(odd, {"source": {"big": 0.4}}, share=1.0).count() == len(odd_rows)
     assert sample_mixture(odd.limit(0), {"source": {"big": 0.4}}).count() == 0
