@@ -1,6 +1,7 @@
 """Plan checks: no Python UDF, no cartesian product, no single-partition exchange."""
 
 import inspect
+import re
 
 import pytest
 
@@ -43,6 +44,19 @@ def test_lookup_joins_are_broadcast(spark, data_root, name):
         assert word not in plan, f"{name} plans {word}"
 
 
+# Jobs that look up principals of the catalogs. An extract's file is much smaller than its
+# rows, so even a small file must not let the planner collect and broadcast them.
+CATALOG_JOINS = ("check_contract",)
+
+
+@pytest.mark.parametrize("name", CATALOG_JOINS)
+def test_catalogs_are_not_broadcast(spark, data_root, name):
+    df = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin(\(skew=true\))? \[[^]]*principal_id", plan)
+    assert not re.search(r"BroadcastHashJoin \[[^]]*principal_id", plan)
+
+
 def test_capture_policy_size_is_known(spark):
     from grantwatch.operators.policy import capture_policy, policy_rows
 
