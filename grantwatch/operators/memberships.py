@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grantwatch.functions.text import fold
 from grantwatch.operators.audit import action_dictionary
-from grantwatch.operators.captures import capture_pairs, place_in_captures, stamp
+from grantwatch.operators.captures import capture_pairs, join_catalogs, place_in_captures, stamp
 from grantwatch.operators.diff import snapshot_changes
 
 ADD, DROP = "ADD MEMBER", "DROP MEMBER"
@@ -25,8 +25,8 @@ def _named_edges(principals: DataFrame, members: DataFrame, scope: list[str]) ->
     def named(who: str) -> DataFrame:
         return principals.select(*scope, F.col("principal_id").alias(f"{who}_principal_id"), F.col("name").alias(who))
 
-    return (members.join(named("role"), [*scope, "role_principal_id"])
-            .join(named("member"), [*scope, "member_principal_id"]).select(*scope, "role", "member"))
+    edges = join_catalogs(members, named("role"), [*scope, "role_principal_id"])
+    return join_catalogs(edges, named("member"), [*scope, "member_principal_id"]).select(*scope, "role", "member")
 
 
 def capture_memberships(server_principals: DataFrame, server_members: DataFrame, database_principals: DataFrame,
