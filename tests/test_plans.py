@@ -47,7 +47,8 @@ def test_lookup_joins_are_broadcast(spark, data_root, name):
 # Jobs that look up principals of the catalogs. An extract's file is much smaller than its
 # rows, so even a small file must not let the planner collect and broadcast them.
 CATALOG_JOINS = ("check_contract", "database_role_grants", "fill_missing", "permission_churn", "render_rows",
-                 "run_counts", "security_report", "unaudited_changes", "role_change_actors")
+                 "run_counts", "security_report", "unaudited_changes", "role_change_actors",
+                 "database_change_history")
 
 
 @pytest.mark.parametrize("name", CATALOG_JOINS)
