@@ -48,7 +48,7 @@ def test_lookup_joins_are_broadcast(spark, data_root, name):
 # rows, so even a small file must not let the planner collect and broadcast them.
 CATALOG_JOINS = ("check_contract", "database_role_grants", "fill_missing", "permission_churn", "render_rows",
                  "run_counts", "security_report", "unaudited_changes", "role_change_actors",
-                 "database_change_history", "database_change_rows")
+                 "database_change_history", "database_change_rows", "database_snapshot")
 
 
 @pytest.mark.parametrize("name", CATALOG_JOINS)
