@@ -5,11 +5,11 @@ import datetime as dt
 import pytest
 
 from grantwatch.plans.retention import purge_history
-from grantwatch.plans.run import run_audit
+from grantwatch.plans.run import PendingRunSeries, run_audit
 from grantwatch.plans.store import HISTORY_TABLES, LEDGER, QUARANTINE, HistoryStore
 from grantwatch.plans.timeline import append_timeline, timeline_between, timeline_rows
 from grantwatch.schemas import INPUT_SCHEMAS
-from grantwatch.session import scratch_path
+from grantwatch.session import checkpoint_root, scratch_path
 from grantwatch.sources.tables import Tables
 from tests.compare import diff_multisets, rows_of_spark
 from tests.test_stored_runs import extracts, some_instances
@@ -134,3 +134,10 @@ def test_timeline_rows_are_ordered_and_only_their_dates_are_read(spark):
     assert [row[1] for row in got] == [*range(1, len(want) - 1), 1, 2]
     plan = found._jdf.queryExecution().toString()
     assert "PartitionFilters: [isnotnull(on_date" in plan
+
+
+def test_events_after_the_pending_captures_are_not_read(spark, catalog):
+    before, after = CAPTURES[0] - dt.timedelta(hours=1), CAPTURES[1] + dt.timedelta(hours=1)
+    checkpoint_root(spark)
+    series = PendingRunSeries(catalog(CAPTURES[:2], [event(before), event(CAPTURES[1]), event(after)]), None, None)
+    assert sorted(row.raw_event_time for row in series.kept_events.collect()) == [before, CAPTURES[1]]
