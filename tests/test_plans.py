@@ -59,6 +59,14 @@ def test_catalogs_are_not_broadcast(spark, data_root, name):
     assert not re.search(r"BroadcastHashJoin \[[^]]*principal_id", plan)
 
 
+@pytest.mark.parametrize("name", ("database_role_grants", "fill_missing", "resolve_logins", "run_counts"))
+def test_login_directory_is_not_broadcast(spark, data_root, name):
+    df = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin(\(skew=true\))? \[[^]]*sid", plan)
+    assert not re.search(r"BroadcastHashJoin \[[^]]*sid", plan)
+
+
 def test_capture_policy_size_is_known(spark):
     from grantwatch.operators.policy import capture_policy, policy_rows
 
