@@ -29,6 +29,7 @@ from grantwatch.llm.words import _BASE, _INVERSE, _table, mix, text_buffer
 
 RUN = 24
 SORTED_BYTES = 1 << 16  # keys are sorted together up to this many bytes
+SPANS = pa.list_(pa.struct([("start", pa.int32()), ("size", pa.int32())]))
 _CODES = np.random.default_rng(10).integers(0, 1 << 64, 256, dtype=np.uint64)
 
 
@@ -199,6 +200,26 @@ def _fetched(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 F.col("data"), F.col("start") + 1, F.col("windows") + (length - 1)).alias("piece")))
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join the sorted ``spans`` of each text that touch or overlap, so that few are left to be sent around."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = []
+            for found in batch.column(2).to_pylist():
+                own = []
+                for item in found:
+                    end = item["start"] + item["size"]
+                    if own and item["start"] <= own[-1][1]:
+                        own[-1][1] = max(own[-1][1], end)
+                    else:
+                        own.append([item["start"], end])
+                merged.append([{"start": a, "size": b - a} for a, b in own])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(merged, SPANS)], batch.schema.names)
+
+    kind = spans.schema["doc_id"].dataType.simpleString()
+    return spans.mapInArrow(run, f"doc_id {kind}, version bigint, spans array<struct<start:int,size:int>>")
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     """Cut every byte out that is covered by a ``length``-byte string which also starts earlier.
 
@@ -222,32 +243,26 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     resolved = _resolve(_fetched(texts, first, length), length)
     copied = shared.filter("copy > 1").select(
         *place, (F.col("windows") + (length - 1)).cast("int").alias("size"))
-    spans = stored(copied.unionByName(resolved).groupBy(
-        F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
-        .agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("spans")), "spans")
+    spans = copied.unionByName(resolved).groupBy("doc_id", "version").agg(
+        F.sort_array(F.collect_set(F.struct("start", "size"))).alias("spans"))
+    spans = stored(_merged(spans).withColumnsRenamed({"doc_id": "_doc", "version": "_version"}), "spans")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span = pa.list_(pa.struct([("start", pa.int32()), ("size", pa.int32())]))
         for batch in batches:
-            sizes, merged, kept = [], [], []
+            sizes, removed, kept = [], [], []
             for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                data, own = (text or "").encode(), []
-                for item in found or ():
-                    end = item["start"] + item["size"]
-                    if own and item["start"] <= own[-1][1]:
-                        own[-1][1] = max(own[-1][1], end)
-                    else:
-                        own.append([item["start"], end])
-                edges = [0, *(edge for pair in own for edge in pair), len(data)]
+                data, found = (text or "").encode(), found or []
+                edges = [0, *(edge for span in found for edge in (span["start"], span["start"] + span["size"])),
+                         len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-                merged.append([{"start": a, "size": b - a} for a, b in own])
+                removed.append(found)
                 sizes.append(len(data))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(merged, span),
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, SPANS),
                  pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
-    return (texts.join(small_side(spans), F.col("doc_id").eqNullSafe(F.col("_doc"))
+    return (texts.join(small_side(spans, "spans"), F.col("doc_id").eqNullSafe(F.col("_doc"))
                        & (F.col("version") == F.col("_version")), "left")
             .select("doc_id", "text", "spans")
             .mapInArrow(cut, f"doc_id {kind}, n_bytes bigint, "

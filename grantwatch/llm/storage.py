@@ -33,6 +33,12 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
-def small_side(keys: DataFrame) -> DataFrame:
-    """Mark a stored key table for broadcasting if it was counted to be small enough."""
-    return F.broadcast(keys) if keys.count() <= SMALL_SIDE_ROWS else keys
+def small_side(keys: DataFrame, items: str | None = None) -> DataFrame:
+    """Mark a stored key table for broadcasting if it was counted to be small enough.
+
+    The elements of the list column ``items`` count as rows too.
+    """
+    rows = keys.count()
+    if items and rows <= SMALL_SIDE_ROWS:
+        rows += keys.agg(F.sum(F.size(items))).first()[0] or 0
+    return F.broadcast(keys) if rows <= SMALL_SIDE_ROWS else keys

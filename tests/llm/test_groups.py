@@ -8,11 +8,12 @@ from itertools import combinations, groupby
 import numpy as np
 import pytest
 
+from grantwatch.llm import storage
 from grantwatch.llm.components import connected_components
 from grantwatch.llm.near_duplicates import (_filter_places, near_duplicate_components,
                                             repeated_places)
 from grantwatch.llm.repeated_lines import document_repeated_lines, remove_repeated_units
-from grantwatch.llm.repeated_strings import remove_repeated_strings
+from grantwatch.llm.repeated_strings import _merged, remove_repeated_strings
 from grantwatch.llm.suffix_groups import sort_suffixes
 from tests.llm.conftest import prose
 
@@ -102,6 +103,20 @@ def test_repeated_strings_match_brute_force(table):
         assert row.n_bytes - len(row.kept) == sum(span["size"] for span in row.spans)
 
 
+def test_overlapping_spans_are_merged_before_they_are_sent(spark):
+    rows = [(1, 7, [(0, 100), (50, 120), (170, 5), (400, 100)]), (2, 7, [(3, 100)])]
+    kind = "doc_id bigint, version bigint, spans array<struct<start:int,size:int>>"
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in _merged(spark.createDataFrame(rows, kind)).collect()}
+    assert got == {1: [(0, 175), (400, 100)], 2: [(3, 100)]}
+
+
+def test_long_lists_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(storage, "SMALL_SIDE_ROWS", 10)
+    lists = spark.createDataFrame([(k, list(range(4))) for k in range(3)], "id int, found array<int>")
+    assert "broadcast" in storage.small_side(lists)._jdf.queryExecution().logical().toString()
+    assert "broadcast" not in storage.small_side(lists, "found")._jdf.queryExecution().logical().toString()
+
+
 def test_repeated_lines_keep_the_first_and_the_offsets(table):
     line = "this line of seven words comes back\n"
     rows = [(1, "intro\n" + line), (2, line.upper() + "short line\n" + line), (3, "short line\n"), (4, None)]
