@@ -209,23 +209,31 @@ def _closest_centres(meetings: DataFrame, classes: DataFrame, percent: int) -> D
             .agg(F.min_by("set_id_a", F.struct("differing", "set_id_a")).alias("a")).select("a", "b"))
 
 
-def _all_pairs(meetings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """All classes of different components that share a signature and may be similar."""
+def _meeting_pairs(meetings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """(a, b): all nodes of different components that share a signature and may be similar."""
     sizes = meetings.groupBy("signature").agg(F.count("*").alias("members"))
-    members = (meetings.join(sizes, "signature").join(classes.select("node", "n", "few_parities"), "node")
+    members = (meetings.join(sizes, "signature").join(classes.select("node", "n", "few_parities", "parities"), "node")
                .withColumn("parts", F.ceil(F.col("members") / MEMBERS_AT_ONCE).cast("int")))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    columns = ["node", "component", "n", "few_parities"]
+    columns = ["node", "component", "n", "few_parities", "parities"]
     left = members.select("signature", part.alias("part"), *[F.col(c).alias(f"{c}_a") for c in columns])
     right = members.select("signature", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                            *[F.col(c).alias(f"{c}_b") for c in columns])
-    differing = sum(F.bit_count(F.col("few_parities_a")[k].bitwiseXOR(F.col("few_parities_b")[k]))
-                    for k in range(FEW_PLACES // 64))
+    few = sum(F.bit_count(F.col("few_parities_a")[k].bitwiseXOR(F.col("few_parities_b")[k]))
+              for k in range(FEW_PLACES // 64))
+    differing = _differing(F.least(F.size("parities_a"), F.size("parities_b")))
+    # The few parities are quickly compared, and the others keep large texts on one template apart.
     pairs = left.join(right, ["signature", "part"]).filter(
         (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
-        & _may_be_similar(differing, percent))
-    pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    return _possible(pairs, classes, percent).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
+        & F.when(_may_be_similar(few, percent), _may_be_similar(differing, percent)).otherwise(False))
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def _all_pairs(meetings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The same pairs by set_id."""
+    ids = classes.select("node", "set_id")
+    return (_meeting_pairs(meetings, classes, percent).join(_side(ids, "node", "a"), "a")
+            .join(_side(ids, "node", "b"), "b").select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")))
 
 
 def _texts_of(docs: DataFrame, classes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from grantwatch.llm.similar_sets import signatures, similar_documents
+from grantwatch.llm.similar_sets import _meeting_pairs, set_summaries, signatures, similar_documents
 from grantwatch.llm.words import distinct_per_text, hash_shingles, hash_words
 from tests.llm.conftest import prose
 from tests.llm.test_groups import edited, shingles
@@ -67,3 +67,13 @@ def test_odd_and_empty_tables(table, odd_rows):
     assert len(got) == len(odd_rows)
     assert {(r.doc_id, r.component_id) for r in got if r.n_shingles == 0} == {(0, 0), (1, 1), (2, 2), (None, None)}
     assert similar_documents(table([])).count() == 0
+
+
+def test_large_texts_on_one_template_do_not_pair_up(table):
+    template = prose(7, 1500)
+    rows = [(k, f"{template} {prose(70 + k, 900)}") for k in range(5)] + [(9, f"{template} {prose(70, 900)} end")]
+    classes = set_summaries(table(rows), 4).withColumnRenamed("n_shingles", "n")
+    node_of = {r.node: r.doc_id for r in classes.collect()}
+    meetings = classes.selectExpr("1L as signature", "node", "node as component")
+    got = {frozenset((node_of[r.a], node_of[r.b])) for r in _meeting_pairs(meetings, classes, 85).collect()}
+    assert got == {frozenset((0, 9))}
