@@ -7,7 +7,8 @@ Jaccard similarity, and the register of a union is the larger of the two.
 
 1. One pass over the texts gives each document's shingle count, sketch and a
    128-bit digest of its set. Documents with equal sets form one class.
-2. Classes that agree in a whole band of registers share a bucket.
+2. Classes that agree in a whole band of registers share a bucket. Band values that a
+   counting filter saw in one class only are not moved: they make no bucket.
 3. Every class is compared with the oldest class of the bucket that it shares most
    bands with: first by the likelihood of their sketches, then exactly on the full sets.
 4. Buckets that are not connected as a whole are split by the registers after the
@@ -50,8 +51,8 @@ ESTIMATE_MARGIN = 0.12
 # shingles, so the sample changes the work and not the result.
 SAMPLED_TEXTS = 4000
 FOLDED_BITS = 512
-# The filter of repeated shingles has 2**27 places in pages of 2**16: 16 MB, whatever the input.
-# The fuller it gets, the more single shingles it lets pass.
+# A filter of repeated values has 2**27 places in pages of 2**16: 16 MB, whatever the input.
+# The fuller it gets, the more single values it lets pass.
 FILTER_BITS, PAGE_BITS = 27, 16
 
 _draw = np.random.default_rng(160)
@@ -141,14 +142,91 @@ def _estimate(left: pd.Series, right: pd.Series, n_left: pd.Series,
     return pd.Series(joint_estimate(*registers, n_left.to_numpy(), n_right.to_numpy()))
 
 
+def band_values(registers: pa.Array) -> np.ndarray:
+    """One number per sketch and band; sketches that agree in a band have the same one."""
+    rows = np.frombuffer(b"".join(registers.to_pylist()), np.uint8).reshape(-1, BANDS, BAND_SIZE).astype(np.int64)
+    return (rows << 8 * np.arange(BAND_SIZE)).sum(2) + (np.arange(BANDS) << 8 * BAND_SIZE)
+
+
+def _filter_places(values: np.ndarray) -> np.ndarray:
+    return (mix(values.view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def repeated_places(lists: DataFrame) -> np.ndarray:
+    """Bitmap of the filter's places that more than one number of all rows' lists falls in."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once, more = np.zeros((2, 1 << FILTER_BITS - 3), np.uint8)
+        for batch in batches:
+            places, times = np.unique(_filter_places(batch.column(0).flatten().to_numpy()), return_counts=True)
+            at, bits = places >> 3, (128 >> (places & 7)).astype(np.uint8)
+            again = (times > 1) | (once[at] & bits > 0)
+            np.bitwise_or.at(more, at[again], bits[again])
+            np.bitwise_or.at(once, at, bits)
+        for page, seen in enumerate(zip(once.reshape(-1, 1 << PAGE_BITS - 3), more.reshape(-1, 1 << PAGE_BITS - 3))):
+            if seen[0].any():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([page], pa.int32()), *[pa.array([bits.tobytes()], pa.binary()) for bits in seen]],
+                    ["page", "once", "more"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by page; each page gives one row."""
+        def row():
+            return pa.RecordBatch.from_arrays([pa.array([page], pa.int32()), pa.array([more.tobytes()], pa.binary())],
+                                              ["page", "more"])
+
+        page = once = more = None
+        for batch in batches:
+            for next_page, *bits in zip(*[column.to_pylist() for column in batch.columns]):
+                next_once, next_more = (np.frombuffer(x, np.uint8) for x in bits)
+                if next_page == page:
+                    more = more | next_more | (once & next_once)
+                    once = once | next_once
+                    continue
+                if page is not None:
+                    yield row()
+                page, once, more = next_page, next_once, next_more
+        if page is not None:
+            yield row()
+
+    pages = (lists.mapInArrow(count, "page int, once binary, more binary")
+             .repartition("page").sortWithinPartitions("page").mapInArrow(merge, "page int, more binary").toArrow())
+    bitmap = np.zeros((1 << FILTER_BITS - PAGE_BITS, 1 << PAGE_BITS - 3), np.uint8)
+    for page, more in zip(pages["page"].to_pylist(), pages["more"].to_pylist()):
+        bitmap[page] = np.frombuffer(more, np.uint8)
+    return bitmap.ravel()
+
+
+def _band_members(classes: DataFrame) -> DataFrame:
+    """(bucket, set_id, first_doc, next registers) for band values that other classes may have too."""
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = band_values(batch.column(0))
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(
+                pa.array(np.arange(len(found) + 1) * BANDS, pa.int32()), pa.array(found.ravel()))], ["bands"])
+
+    bitmap = classes.sparkSession.sparkContext.broadcast(
+        repeated_places(classes.select("registers").mapInArrow(values, "bands array<bigint>")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = band_values(batch.column(2))
+            at = _filter_places(found.ravel())
+            owner, band = np.nonzero(((bitmap.value[at >> 3] << (at & 7).astype(np.uint8)) & 128 > 0).reshape(found.shape))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found[owner, band]), *[column.take(pa.array(owner)) for column in batch.columns],
+                 pa.array(band * BAND_SIZE, pa.int32())], ["bucket", *batch.schema.names, "start"])
+
+    id_type = classes.schema["first_doc"].dataType.simpleString()
+    return (classes.select("set_id", "first_doc", "registers")
+            .mapInArrow(run, f"bucket bigint, set_id binary, first_doc {id_type}, registers binary, start int")
+            .select("bucket", "set_id", "first_doc", F.substring(
+                F.concat("registers", "registers"), F.col("start") + BAND_SIZE + 1, F.lit(SPLITS * SPLIT_SIZE))
+                .alias("following")))
+
+
 def _buckets(classes: DataFrame) -> DataFrame:
     """(bucket, set_id, next registers, oldest set_id) for band values that several classes share."""
-    circle = F.concat("registers", "registers")
-    bands = F.array(*[F.struct(
-        F.xxhash64(F.lit(start), F.substring("registers", start + 1, BAND_SIZE)).alias("bucket"),
-        F.substring(circle, start + BAND_SIZE + 1, SPLITS * SPLIT_SIZE).alias("following"))
-        for start in range(0, REGISTERS, BAND_SIZE)])
-    members = classes.select("set_id", "first_doc", F.inline(bands))
+    members = _band_members(classes)
     shared = members.groupBy("bucket").agg(
         F.count("*").alias("n"), F.min(F.struct("first_doc", "set_id")).alias("oldest")).filter("n > 1")
     return members.join(shared, "bucket").select(
@@ -273,52 +351,6 @@ def _prefixes(texts: DataFrame, size: int, percent: int, matches: int, share: fl
         .filter("set_id is not null")
 
 
-def _filter_places(shingles: np.ndarray) -> np.ndarray:
-    return (mix(shingles.view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-
-
-def repeated_places(prefixes: DataFrame) -> np.ndarray:
-    """Bitmap of the filter's places that more than one shingle of all ``prefix`` lists falls in."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << FILTER_BITS, np.uint8)  # 2 stands for more
-        for batch in batches:
-            places = np.sort(_filter_places(batch.column(0).flatten().to_numpy()))
-            seen[places] = np.minimum(seen[places], 1) + 1
-            seen[places[1:][places[1:] == places[:-1]]] = 2
-        for page, counts in enumerate(seen.reshape(-1, 1 << PAGE_BITS)):
-            if counts.any():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([page], pa.int32()), *[pa.array([np.packbits(counts > low).tobytes()], pa.binary())
-                                                     for low in (0, 1)]], ["page", "once", "more"])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by page; each page gives one row."""
-        def row():
-            return pa.RecordBatch.from_arrays([pa.array([page], pa.int32()), pa.array([more.tobytes()], pa.binary())],
-                                              ["page", "more"])
-
-        page = once = more = None
-        for batch in batches:
-            for next_page, *bits in zip(*[column.to_pylist() for column in batch.columns]):
-                next_once, next_more = (np.frombuffer(x, np.uint8) for x in bits)
-                if next_page == page:
-                    more = more | next_more | (once & next_once)
-                    once = once | next_once
-                    continue
-                if page is not None:
-                    yield row()
-                page, once, more = next_page, next_once, next_more
-        if page is not None:
-            yield row()
-
-    pages = (prefixes.select("prefix").mapInArrow(count, "page int, once binary, more binary")
-             .repartition("page").sortWithinPartitions("page").mapInArrow(merge, "page int, more binary").toArrow())
-    bitmap = np.zeros((1 << FILTER_BITS - PAGE_BITS, 1 << PAGE_BITS - 3), np.uint8)
-    for page, more in zip(pages["page"].to_pylist(), pages["more"].to_pylist()):
-        bitmap[page] = np.frombuffer(more, np.uint8)
-    return bitmap.ravel()
-
-
 def _places(known: DataFrame, repeated: np.ndarray) -> DataFrame:
     """(node, component, n, place, shingle) of the ``prefix`` shingles that other sets may have too."""
     bitmap = known.sparkSession.sparkContext.broadcast(repeated)
@@ -348,7 +380,7 @@ def _remaining_pairs(prefixes: DataFrame, labels: DataFrame, percent: int, match
     known = prefixes.join(small_side(labels).withColumnRenamed("node", "set_id"), "set_id", "left")
     places = _places(known.select(F.xxhash64("set_id").alias("node"), F.when(
         F.col("component").isNotNull(), F.xxhash64("component")).alias("component"),
-        F.col("n").cast("int").alias("n"), "prefix"), repeated_places(prefixes))
+        F.col("n").cast("int").alias("n"), "prefix"), repeated_places(prefixes.select("prefix")))
     # So many shingles can follow in a set, this one included, and so many must be common.
     left = F.col("n") - F.col("place") + (matches - 1)
     places = places.withColumn("left", left).drop("place")

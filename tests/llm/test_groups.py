@@ -10,8 +10,8 @@ import pytest
 
 from grantwatch.llm import storage
 from grantwatch.llm.components import connected_components
-from grantwatch.llm.near_duplicates import (_filter_places, near_duplicate_components,
-                                            repeated_places)
+from grantwatch.llm.near_duplicates import (BAND_SIZE, BANDS, _band_members, _buckets, _filter_places,
+                                            near_duplicate_components, repeated_places)
 from grantwatch.llm.repeated_lines import document_repeated_lines, remove_repeated_units
 from grantwatch.llm.repeated_strings import _merged, remove_repeated_strings
 from grantwatch.llm.suffix_groups import sort_suffixes
@@ -176,3 +176,23 @@ def test_filter_keeps_every_shingle_of_several_sets(spark):
     several = np.array([shingle for shingle, n in held.items() if n > 1])
     assert bitmap.sum() == len(several)
     assert bitmap[_filter_places(several)].all()
+
+
+def test_buckets_hold_all_classes_that_agree_in_a_band(spark):
+    draw = np.random.default_rng(5)
+    rows = draw.integers(0, 3, (40, BANDS, BAND_SIZE), dtype=np.uint8)
+    classes = spark.createDataFrame([(bytes([k]), k, bytearray(row.tobytes())) for k, row in enumerate(rows)],
+                                    "set_id binary, first_doc int, registers binary")
+    want = set()
+    for band in range(BANDS):
+        for value in {row[band].tobytes() for row in rows}:
+            members = frozenset(k for k, row in enumerate(rows) if row[band].tobytes() == value)
+            want |= {(band, members)} if len(members) > 1 else set()
+    assert _band_members(classes).count() == sum(len(members) for _, members in want)  # no single ones
+    found = {}
+    for r in _buckets(classes).collect():
+        k, following = r.set_id[0], (rows[r.set_id[0]].tobytes() * 2)[(r.bucket // 256**BAND_SIZE + 1) * BAND_SIZE:][:20]
+        assert bytes(r.following) == following
+        found.setdefault((r.bucket, r.oldest[0]), set()).add(k)
+    assert {(bucket // 256**BAND_SIZE, frozenset(members)) for (bucket, _), members in found.items()} == want
+    assert all(min(members) == oldest for (_, oldest), members in found.items())
