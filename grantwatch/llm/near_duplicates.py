@@ -17,13 +17,13 @@ Jaccard similarity, and the register of a union is the larger of the two.
 5. What is still apart is joined exactly. With all shingles in one order, rare ones first,
    two sets of the wanted similarity share some of their first shingles. Classes of different
    components that do are compared on their full sets, so no link is left out. First shingles
-   that a counting filter saw in one set only are not moved: they can match nothing.
+   that only sets of one component have are not joined: they can link nothing new.
 6. Connected classes form a component.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -50,10 +50,12 @@ ESTIMATE_MARGIN = 0.12
 # Texts from which the usual shingles are learned. They only decide the order of the
 # shingles, so the sample changes the work and not the result.
 SAMPLED_TEXTS = 4000
-FOLDED_BITS = 512
+FOLDED_BITS = 2048
 # A filter of repeated values has 2**27 places in pages of 2**16: 16 MB, whatever the input.
 # The fuller it gets, the more single values it lets pass.
 FILTER_BITS, PAGE_BITS = 27, 16
+# Sketched pairs whose similarity is estimated at once; each takes about 8 kB meanwhile.
+PAIRS_AT_ONCE = 1000
 
 _draw = np.random.default_rng(160)
 _FLIPS = _draw.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
@@ -139,7 +141,9 @@ def _estimate(left: pd.Series, right: pd.Series, n_left: pd.Series,
         return pd.Series([], dtype=float)
     registers = [np.frombuffer(b"".join(side), np.uint8).reshape(-1, REGISTERS)
                  for side in (left, right)]
-    return pd.Series(joint_estimate(*registers, n_left.to_numpy(), n_right.to_numpy()))
+    columns = [*registers, n_left.to_numpy(), n_right.to_numpy()]
+    return pd.Series(np.concatenate([joint_estimate(*[column[start:start + PAIRS_AT_ONCE] for column in columns])
+                                     for start in range(0, len(left), PAIRS_AT_ONCE)]))
 
 
 def band_values(registers: pa.Array) -> np.ndarray:
@@ -152,12 +156,19 @@ def _filter_places(values: np.ndarray) -> np.ndarray:
     return (mix(values.view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def repeated_places(lists: DataFrame) -> np.ndarray:
-    """Bitmap of the filter's places that more than one number of all rows' lists falls in."""
+def _listed(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy()
+
+
+def repeated_places(rows: DataFrame, numbers: Callable[[pa.Array], np.ndarray] = _listed) -> np.ndarray:
+    """Bitmap of the filter's places that more than one number of all rows falls in.
+
+    ``numbers`` gives those of a batch of the only column; by default it is a list column.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, more = np.zeros((2, 1 << FILTER_BITS - 3), np.uint8)
         for batch in batches:
-            places, times = np.unique(_filter_places(batch.column(0).flatten().to_numpy()), return_counts=True)
+            places, times = np.unique(_filter_places(numbers(batch.column(0))), return_counts=True)
             at, bits = places >> 3, (128 >> (places & 7)).astype(np.uint8)
             again = (times > 1) | (once[at] & bits > 0)
             np.bitwise_or.at(more, at[again], bits[again])
@@ -188,7 +199,7 @@ def repeated_places(lists: DataFrame) -> np.ndarray:
         if page is not None:
             yield row()
 
-    pages = (lists.mapInArrow(count, "page int, once binary, more binary")
+    pages = (rows.mapInArrow(count, "page int, once binary, more binary")
              .repartition("page").sortWithinPartitions("page").mapInArrow(merge, "page int, more binary").toArrow())
     bitmap = np.zeros((1 << FILTER_BITS - PAGE_BITS, 1 << PAGE_BITS - 3), np.uint8)
     for page, more in zip(pages["page"].to_pylist(), pages["more"].to_pylist()):
@@ -198,14 +209,8 @@ def repeated_places(lists: DataFrame) -> np.ndarray:
 
 def _band_members(classes: DataFrame) -> DataFrame:
     """(bucket, set_id, first_doc, next registers) for band values that other classes may have too."""
-    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = band_values(batch.column(0))
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(
-                pa.array(np.arange(len(found) + 1) * BANDS, pa.int32()), pa.array(found.ravel()))], ["bands"])
-
     bitmap = classes.sparkSession.sparkContext.broadcast(
-        repeated_places(classes.select("registers").mapInArrow(values, "bands array<bigint>")))
+        repeated_places(classes.select("registers"), lambda column: band_values(column).ravel()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -319,7 +324,7 @@ def rare_prefixes(sets: Words, usual: tuple[np.ndarray, np.ndarray], percent: in
 
 
 def fold(sets: Words) -> np.ndarray:
-    """Parities of each set's hashes in 512 places; they differ in no more places than the sets do."""
+    """Parities of each set's hashes in ``FOLDED_BITS`` places; they differ in no more places than the sets do."""
     rows = len(sets.bounds) - 1
     place = (np.repeat(np.arange(rows), np.diff(sets.bounds)) * FOLDED_BITS
              + (mix(sets.hashes) % np.uint64(FOLDED_BITS)).astype(np.int64))
@@ -351,9 +356,25 @@ def _prefixes(texts: DataFrame, size: int, percent: int, matches: int, share: fl
         .filter("set_id is not null")
 
 
-def _places(known: DataFrame, repeated: np.ndarray) -> DataFrame:
-    """(node, component, n, place, shingle) of the ``prefix`` shingles that other sets may have too."""
-    bitmap = known.sparkSession.sparkContext.broadcast(repeated)
+def linking_places(known: DataFrame) -> np.ndarray:
+    """Bitmap of the places of all ``prefix`` shingles that sets of different components have.
+
+    A shingle's place is its lowest ``FILTER_BITS`` bits.
+    """
+    place = F.col("shingle").bitwiseAND((1 << FILTER_BITS) - 1) + 1
+    pages = (known.select("component", F.explode("prefix").alias("shingle")).groupBy("shingle")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+             .groupBy(F.bitmap_bucket_number(place).alias("page"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow())
+    bitmap = np.zeros((1 << FILTER_BITS - 15, 1 << 12), np.uint8)  # Spark's bitmaps have 2**15 bits
+    for page, bits in zip(pages["page"].to_pylist(), pages["bits"].to_pylist()):
+        bitmap[page - 1] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
+
+
+def _places(known: DataFrame) -> DataFrame:
+    """(node, component, n, place, shingle) of the ``prefix`` shingles that can link components."""
+    bitmap = known.sparkSession.sparkContext.broadcast(linking_places(known))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -361,8 +382,8 @@ def _places(known: DataFrame, repeated: np.ndarray) -> DataFrame:
             owner, shingles = pc.list_parent_indices(prefix).to_numpy(), prefix.flatten().to_numpy()
             ends = np.cumsum(pc.list_value_length(prefix).to_numpy())
             place = np.arange(len(owner)) - np.concatenate([[0], ends])[owner]
-            at = _filter_places(shingles)
-            keep = (bitmap.value[at >> 3] << (at & 7).astype(np.uint8)) & 128 > 0
+            at = shingles & (1 << FILTER_BITS) - 1
+            keep = (bitmap.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
             yield pa.RecordBatch.from_arrays(
                 [*[column.take(pa.array(owner[keep])) for column in batch.columns[:3]],
                  pa.array(place[keep], pa.int32()), pa.array(shingles[keep])],
@@ -378,9 +399,9 @@ def _remaining_pairs(prefixes: DataFrame, labels: DataFrame, percent: int, match
     a template only meet where little else is in the texts.
     """
     known = prefixes.join(small_side(labels).withColumnRenamed("node", "set_id"), "set_id", "left")
-    places = _places(known.select(F.xxhash64("set_id").alias("node"), F.when(
-        F.col("component").isNotNull(), F.xxhash64("component")).alias("component"),
-        F.col("n").cast("int").alias("n"), "prefix"), repeated_places(prefixes.select("prefix")))
+    places = _places(known.select(
+        F.xxhash64("set_id").alias("node"), F.xxhash64(F.coalesce("component", "set_id")).alias("component"),
+        F.col("n").cast("int").alias("n"), "prefix"))
     # So many shingles can follow in a set, this one included, and so many must be common.
     left = F.col("n") - F.col("place") + (matches - 1)
     places = places.withColumn("left", left).drop("place")
@@ -389,11 +410,13 @@ def _remaining_pairs(prefixes: DataFrame, labels: DataFrame, percent: int, match
                .select("shingle", *[F.col(c).alias(f"{c}_b") for c in places.columns if c != "shingle"]))
     met = larger.join(smaller, "shingle").filter(
         (F.struct("n_b", "node_b") < F.struct("n_a", "node_a"))
-        & F.coalesce(F.col("component_a") != F.col("component_b"), F.lit(True))
+        & (F.col("component_a") != F.col("component_b"))
         & (F.col("n_b") * 100 >= F.col("n_a") * percent)
         & (F.least("left_a", "left_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent))
-    pairs = met.groupBy("node_a", "node_b").count().filter(F.col("count") >= matches)
-    folded = prefixes.select(F.xxhash64("set_id").alias("node"), "set_id", "n", "folded")
+    pairs = stored(met.groupBy("node_a", "node_b").count().filter(F.col("count") >= matches)
+                   .select("node_a", "node_b"), "met-pairs")
+    ends = small_side(stored(pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct(), "met-sets"))
+    folded = prefixes.select(F.xxhash64("set_id").alias("node"), "set_id", "n", "folded").join(ends, "node", "left_semi")
     for side in "ab":
         pairs = pairs.join(folded.select(F.col("node").alias(f"node_{side}"), F.col("set_id").alias(side),
                                          F.col("n").alias(f"n_{side}"),

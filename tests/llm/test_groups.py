@@ -10,8 +10,8 @@ import pytest
 
 from grantwatch.llm import storage
 from grantwatch.llm.components import connected_components
-from grantwatch.llm.near_duplicates import (BAND_SIZE, BANDS, _band_members, _buckets, _filter_places,
-                                            near_duplicate_components, repeated_places)
+from grantwatch.llm.near_duplicates import (BAND_SIZE, BANDS, FILTER_BITS, _band_members, _buckets, _filter_places,
+                                            linking_places, near_duplicate_components, repeated_places)
 from grantwatch.llm.repeated_lines import document_repeated_lines, remove_repeated_units
 from grantwatch.llm.repeated_strings import _merged, remove_repeated_strings
 from grantwatch.llm.suffix_groups import sort_suffixes
@@ -178,6 +178,20 @@ def test_filter_keeps_every_shingle_of_several_sets(spark):
     assert bitmap[_filter_places(several)].all()
 
 
+def test_only_shingles_of_several_components_are_joined(spark):
+    draw = np.random.default_rng(4)
+    rows = [(k % 6, np.unique(draw.integers(-150, 150, 12)).tolist()) for k in range(30)] + [(7, [])]
+    owners = {}
+    for component, found in rows:
+        for shingle in found:
+            owners.setdefault(shingle, []).append(component)
+    bitmap = np.unpackbits(linking_places(spark.createDataFrame(rows, "component bigint, prefix array<bigint>")),
+                           bitorder="little")
+    want = {shingle % (1 << FILTER_BITS) for shingle, found in owners.items() if len(set(found)) > 1}
+    assert set(np.flatnonzero(bitmap).tolist()) == want
+    assert any(len(found) > len(set(found)) == 1 for found in owners.values())  # repeated in one component
+
+
 def test_buckets_hold_all_classes_that_agree_in_a_band(spark):
     draw = np.random.default_rng(5)
     rows = draw.integers(0, 3, (40, BANDS, BAND_SIZE), dtype=np.uint8)
