@@ -60,7 +60,7 @@ def test_catalogs_are_not_broadcast(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", ("database_role_grants", "fill_missing", "resolve_logins", "run_counts",
-                                  "permission_churn"))
+                                  "permission_churn", "unaudited_changes"))
 def test_login_directory_is_not_broadcast(spark, data_root, name):
     df = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
